@@ -100,6 +100,19 @@ def _bar_ends(t_us: Column, step_us: int) -> Column:
     )
 
 
+def _tag(r: int):
+    return lambda e: F.struct(F.lit(int(r)).alias("r"), e.alias("e"))
+
+
+def bar_end_tags(t_us: Column, resolutions: Sequence[int]) -> Column:
+    """``array<struct<r, e>>``: every resolution and bar end (epoch micros) a row feeds."""
+    return F.flatten(
+        F.array(
+            *[F.transform(_bar_ends(t_us, 60 * int(r) * MICROS), _tag(r)) for r in resolutions]
+        )
+    )
+
+
 def _aggregate_bars(exploded: DataFrame, group: list[str]) -> DataFrame:
     order = _row_order(ORDER_COL)
     return (
@@ -163,17 +176,7 @@ def resample_multi(
     if not rs:
         raise ValueError("at least one resolution is needed")
     t = epoch_micros(TIME)
-    tagged = F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    _bar_ends(t, 60 * r * MICROS),
-                    lambda e, r=r: F.struct(F.lit(r).alias("r"), e.alias("e")),
-                )
-                for r in rs
-            ]
-        )
-    )
+    tagged = bar_end_tags(t, rs)
     exploded = (
         bars.where(F.col(TIME).isNotNull())
         .select(*keys, OPEN, HIGH, LOW, CLOSE, VOLUME, t.alias(ORDER_COL), F.explode(tagged).alias("_re"))

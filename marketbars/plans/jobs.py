@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import bars as bar_ops
 from marketbars.operators import frames, indicators, screens
 from marketbars.operators import support_resistance as sr
+from marketbars.plans import gold, workspace
+from marketbars.sources import cleaning, csv_lines, landing, manifest, parquet, workbooks
 from marketbars.sources.tables import read_table
 
 
@@ -159,3 +161,98 @@ def peaks_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered 28-day support and resistance on hourly bars resampled from minutes."""
     hourly = bar_ops.resample_ohlcv(_minutes(spark, data_dir), 60)
     return sr.support_resistance_scan(hourly)
+
+
+# --- raw ingest ----------------------------------------------------------------
+
+
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "source_files")
+
+
+def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        _listing(spark, data_dir),
+        read_table(spark, data_dir, "file_lines"),
+        read_table(spark, data_dir, "sheet_rows"),
+    )
+
+
+def raw_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.raw_manifest(_listing(spark, data_dir))
+
+
+def route_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.route_instruments(_listing(spark, data_dir))
+
+
+def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.rejected_files(_listing(spark, data_dir))
+
+
+def key_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.key_from_path(_listing(spark, data_dir))
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.ingest_workbooks(_listing(spark, data_dir), read_table(spark, data_dir, "sheet_rows"))
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.scan_csv(_listing(spark, data_dir), read_table(spark, data_dir, "file_lines"))
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.header_check(_listing(spark, data_dir), read_table(spark, data_dir, "file_lines"))
+
+
+def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_bars(*_raw(spark, data_dir))
+
+
+def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land routed files under a new silver folder and return the landed lines."""
+    silver = workspace.job_folder(spark, "land_raw_files")
+    listing, lines, rows = _raw(spark, data_dir)
+    manifest.rejected_files(listing).write.mode("overwrite").parquet(f"{silver}/rejected_files")
+    landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{silver}/landed")
+    return landing.read_landed(spark, f"{silver}/landed").select(*landing.LANDED_COLUMNS)
+
+
+def clean_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw drop, then clean the landed files into Parquet."""
+    root = workspace.job_folder(spark, "clean_to_gold")
+    listing, lines, rows = _raw(spark, data_dir)
+    landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{root}/silver/landed")
+    return gold.clean_to_gold(spark, f"{root}/silver/landed", f"{root}/gold")
+
+
+def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace.job_folder(spark, "bronze_to_gold")
+    return gold.bronze_to_gold(spark, *_raw(spark, data_dir), f"{root}/silver", f"{root}/gold")
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace.job_folder(spark, "gold_refresh")
+    return gold.gold_refresh(spark, *_raw(spark, data_dir), f"{root}/silver", f"{root}/gold")
+
+
+def raw_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace.job_folder(spark, "raw_to_features")
+    return gold.raw_to_features(spark, *_raw(spark, data_dir), f"{root}/silver", f"{root}/gold")
+
+
+# --- gold layer from cleaned minute bars -----------------------------------------
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write minute bars partitioned by instrument (twice, to show reruns replace) and read back."""
+    target = workspace.job_folder(spark, "parquet_roundtrip")
+    minutes = _minutes(spark, data_dir)
+    parquet.write_partitioned(minutes, target)
+    return parquet.roundtrip(spark, minutes, target)
+
+
+def write_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace.job_folder(spark, "write_resolutions")
+    return gold.write_resolutions(spark, _minutes(spark, data_dir), root)
