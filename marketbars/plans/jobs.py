@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import bars as bar_ops
 from marketbars.operators import frames, indicators, screens
 from marketbars.operators import support_resistance as sr
-from marketbars.plans import gold, workspace
+from marketbars.plans import exploration, gold, workspace
 from marketbars.sources import cleaning, csv_lines, landing, manifest, parquet, workbooks
-from marketbars.sources.tables import read_table
+from marketbars.sources.tables import read_table, table_path
 
 
 def _minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +256,20 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.job_folder(spark, "write_resolutions")
     return gold.write_resolutions(spark, _minutes(spark, data_dir), root)
+
+
+# --- analyses -------------------------------------------------------------------
+
+
+def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration analysis over minute bars, written under a new folder."""
+    root = workspace.job_folder(spark, "exploration_run")
+    return exploration.exploration_run(spark, _minutes(spark, data_dir), root)
+
+
+def ohlcv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OHLCV stage at 15 minutes, saved, loaded in a new session and applied."""
+    root = workspace.job_folder(spark, "ohlcv_stage")
+    return exploration.ohlcv_stage_roundtrip(
+        spark, table_path(data_dir, "minute_bars"), f"{root}/stage", 15
+    )
