@@ -1,24 +1,4 @@
--- SMA, EMA and volatility at 1 and 3 days on hourly bars resampled from minute bars.
-WITH hourly_from_minutes AS (
-WITH r AS (
-  SELECT currency_pair, open, high, low, close, volume, epoch_us(time) AS t
-  FROM minute_bars WHERE time IS NOT NULL
-), e AS (
-  SELECT *, t - (((t % 3600000000) + 3600000000) % 3600000000) + 3600000000 AS bar_end FROM r
-  UNION ALL
-  SELECT *, t AS bar_end FROM r WHERE ((t % 3600000000) + 3600000000) % 3600000000 = 0
-)
-SELECT to_timestamp(0) + to_microseconds(bar_end) AS time,
-       first(open ORDER BY t, close NULLS FIRST, open NULLS FIRST) AS open,
-       max(high) AS high,
-       min(low) AS low,
-       last(close ORDER BY t, close NULLS FIRST, open NULLS FIRST) AS close,
-       sum(volume)::DOUBLE AS volume,
-       currency_pair
-FROM e
-GROUP BY currency_pair, bar_end
-HAVING max(t) = bar_end
-)
+-- SMA, EMA and volatility at 1 and 3 days over any bar relation.
 SELECT time, open, high, low, close, volume, currency_pair,
        sma_1_day,
        CASE WHEN len(x1) > 0 AND pow((2.0 / (len(x1) + 1)), len(x1)) <> 1 THEN (1 - (2.0 / (len(x1) + 1))) / (1 - pow((2.0 / (len(x1) + 1)), len(x1))) * list_sum(list_transform(x1, lambda x, i: x * pow((2.0 / (len(x1) + 1)), len(x1) - i))) END AS ema_1_day,
@@ -34,5 +14,5 @@ FROM (
          avg(close::DOUBLE) OVER (PARTITION BY currency_pair ORDER BY t RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW) AS sma_3_day,
          list(close::DOUBLE ORDER BY t, close) FILTER (WHERE close IS NOT NULL) OVER (PARTITION BY currency_pair ORDER BY t RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW) AS x3,
          stddev_samp(close::DOUBLE) OVER (PARTITION BY currency_pair ORDER BY t RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW) / nullif(count(close) OVER (PARTITION BY currency_pair ORDER BY t RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW), 0) AS volatility_3_day
-  FROM (SELECT *, epoch_us(time) AS t FROM hourly_from_minutes)
+  FROM (SELECT *, epoch_us(time) AS t FROM {bars} b)
 )

@@ -2,7 +2,7 @@
 -- T on the epoch grid, and exists only where a row sits exactly on T.
 WITH r AS (
   SELECT currency_pair, open, high, low, close, volume, epoch_us(time) AS t
-  FROM minute_bars WHERE time IS NOT NULL
+  FROM {minutes} m WHERE time IS NOT NULL
 ), e AS (
   SELECT *, t - (((t % 86400000000) + 86400000000) % 86400000000) + 86400000000 AS bar_end FROM r
   UNION ALL

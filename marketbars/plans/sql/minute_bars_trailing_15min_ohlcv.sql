@@ -6,5 +6,5 @@ SELECT time,
        last(close ORDER BY t, close NULLS FIRST, open NULLS FIRST) OVER w AS close,
        (sum(volume) OVER w)::DOUBLE AS volume,
        currency_pair
-FROM (SELECT *, epoch_us(time) AS t FROM minute_bars WHERE time IS NOT NULL)
+FROM (SELECT *, epoch_us(time) AS t FROM {minutes} m WHERE time IS NOT NULL)
 WINDOW w AS (PARTITION BY currency_pair ORDER BY t RANGE BETWEEN 900000000 PRECEDING AND CURRENT ROW)
