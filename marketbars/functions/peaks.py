@@ -61,40 +61,33 @@ def _at(arr: str, i: Column) -> Column:
     return F.get(F.col(arr), i)
 
 
-def _run_starts(x: str) -> Column:
-    """Positions where a run of equal values starts."""
-    return F.filter(
-        F.transform(F.col(x), lambda v, i: i),
-        lambda i: (i == 0) | (_at(x, i) != _at(x, i - 1)),
-    )
+def _run_ends(x: str) -> Column:
+    """Last positions of every run of equal values except the final run."""
+    n = F.size(F.col(x))
+    inner = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
+    return F.filter(inner, lambda j: _at(x, j + 1) != _at(x, j))
 
 
-def _candidates(x: str, starts: str) -> Column:
-    """Peaks of the plain rule as ``struct(pos, first, last)``, ascending."""
-    k_last = F.size(F.col(starts)) - 1
-    runs = F.transform(
-        F.col(starts),
-        lambda s, k: F.struct(
-            s.alias("first"),
-            (F.coalesce(_at(starts, k + 1), F.size(F.col(x))) - 1).alias("last"),
-            k.alias("k"),
-        ),
-    )
-    peaks = F.filter(
-        runs,
-        lambda r: (r["k"] > 0)
-        & (r["k"] < k_last)
-        & (_at(x, _at(starts, r["k"] - 1)) < _at(x, r["first"]))
-        & (_at(x, _at(starts, r["k"] + 1)) < _at(x, r["first"])),
-    )
-    return F.transform(
-        peaks,
-        lambda r: F.struct(
-            F.floor((r["first"] + r["last"]) / 2).cast("int").alias("pos"),
-            r["first"].alias("first"),
-            r["last"].alias("last"),
-        ),
-    )
+def _candidates(x: str, ends: str) -> Column:
+    """Peaks of the plain rule as ``struct(pos, first, last)``, ascending.
+
+    Run ``j`` (for ``j >= 1``) spans ``ends[j-1] + 1 .. ends[j]``; it is a peak
+    when the samples just outside it are both strictly lower. The final run
+    touches the end of the list and has no entry in ``ends``.
+    """
+    def run(e, j):
+        first = _at(ends, j - 1) + 1
+        is_peak = (j >= 1) & (_at(x, first - 1) < _at(x, e)) & (_at(x, e + 1) < _at(x, e))
+        return F.when(
+            is_peak,
+            F.struct(
+                F.floor((first + e) / 2).cast("int").alias("pos"),
+                first.alias("first"),
+                e.alias("last"),
+            ),
+        )
+
+    return F.filter(F.transform(F.col(ends), run), lambda c: c.isNotNull())
 
 
 def _walk(x: str, p: Column, stop: Column, step: int) -> Column:
@@ -176,11 +169,15 @@ def find_peaks(
         raise ValueError("wlen must be larger than 1")
     if rel_height < 0:
         raise ValueError("rel_height must be non-negative")
-    xs, starts, cand = f"_{out}_x", f"_{out}_starts", f"_{out}_cand"
+    ends, cand = f"_{out}_ends", f"_{out}_cand"
     cols = df.columns
-    d = df.withColumn(xs, F.col(x).cast("array<double>"))
-    d = d.withColumn(starts, _run_starts(xs))
-    d = d.withColumn(cand, _candidates(xs, starts))
+    if dict(df.dtypes)[x] == "array<double>":
+        xs, d = x, df
+    else:
+        xs = f"_{out}_x"
+        d = df.withColumn(xs, F.col(x).cast("array<double>"))
+    d = d.withColumn(ends, _run_ends(xs))
+    d = d.withColumn(cand, _candidates(xs, ends))
 
     def keep(pred) -> None:
         nonlocal d

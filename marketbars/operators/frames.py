@@ -67,6 +67,11 @@ class SlabbedFrames:
     ``prepared`` is the input plus an epoch-microsecond order column, a slab
     id and a halo flag. Build window columns with ``window(seconds)`` on it,
     then pass the result to ``finish`` to drop halo rows and helper columns.
+
+    With ``tie_break`` columns, ``prepared`` is also clustered by series and
+    slab and sorted by time and then those columns (nulls first), so that
+    order-sensitive aggregates over a frame, such as ``collect_list``, see
+    rows sharing a time in that order.
     """
 
     def __init__(
@@ -76,6 +81,7 @@ class SlabbedFrames:
         keys: Sequence[str] = (CURRENCY_PAIR,),
         time_col: str = TIME,
         slab_seconds: int | None = None,
+        tie_break: Sequence[str] = (),
     ) -> None:
         if max_lookback_seconds < 0:
             raise ValueError("lookback must not be negative")
@@ -97,13 +103,25 @@ class SlabbedFrames:
                 F.struct((own + 1).alias("s"), F.lit(True).alias("h")),
             ),
         ).otherwise(F.array(F.struct(own.alias("s"), F.lit(False).alias("h"))))
-        self.prepared = (
+        prepared = (
             df.withColumn(ORDER_COL, epoch_micros(time_col))
             .withColumn("_copy", F.explode(copies))
             .withColumn(SLAB_COL, F.col("_copy.s"))
             .withColumn(HALO_COL, F.col("_copy.h"))
             .drop("_copy")
         )
+        self.tie_break = list(tie_break)
+        if self.tie_break:
+            # One shuffle by series and slab, and one sort that also orders rows
+            # sharing a time; the windows reuse both, so frame lists come out in
+            # the full row order without sorting each list.
+            prepared = prepared.repartition(*self.keys, SLAB_COL).sortWithinPartitions(
+                *self.keys,
+                SLAB_COL,
+                ORDER_COL,
+                *[F.col(c).asc_nulls_first() for c in self.tie_break],
+            )
+        self.prepared = prepared
 
     def window(self, lookback_seconds: int) -> WindowSpec:
         """Frame ``[t - lookback, t]`` within the series and slab."""

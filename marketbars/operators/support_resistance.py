@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.peaks import find_peaks
 from marketbars.functions.time import duration_seconds
-from marketbars.operators.frames import ORDER_COL, SlabbedFrames
+from marketbars.operators.frames import HALO_COL, SlabbedFrames
 from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN, TIME
 
 UPPER = "upper_bound"
@@ -45,25 +45,20 @@ def body_bounds(bars: DataFrame) -> DataFrame:
 def _frame_bounds(
     bars: DataFrame, window_days: int, keys: Sequence[str], slab_seconds: int | None
 ) -> tuple[DataFrame, SlabbedFrames]:
+    """Bounds plus ``_upper_x`` and ``_lower_y`` (negated) frame lists, in row order."""
     seconds = duration_seconds(window_days, "days")
-    frames = SlabbedFrames(body_bounds(bars), seconds, keys, TIME, slab_seconds)
-    entry = F.struct(
-        F.col(ORDER_COL).alias("t"),
-        F.col(CLOSE).alias("c"),
-        F.col(OPEN).alias("o"),
-        F.col(UPPER).alias("u"),
-        F.col(LOWER).alias("l"),
+    frames = SlabbedFrames(
+        body_bounds(bars), seconds, keys, TIME, slab_seconds, tie_break=(CLOSE, OPEN)
     )
-    prepared = frames.prepared.withColumn("_b", entry)
-    ordered = F.array_sort(F.collect_list("_b").over(frames.window(seconds)))
-    with_list = prepared.withColumn("_frame", ordered).drop("_b")
-    lists = with_list.withColumns(
+    w = frames.window(seconds)
+    lists = frames.prepared.withColumns(
         {
-            "_upper_x": F.transform(F.filter("_frame", lambda e: e["u"].isNotNull()), lambda e: e["u"]),
-            "_lower_y": F.transform(F.filter("_frame", lambda e: e["l"].isNotNull()), lambda e: -e["l"]),
+            "_upper_x": F.collect_list(F.col(UPPER).cast("double")).over(w),
+            "_lower_y": F.collect_list(-F.col(LOWER).cast("double")).over(w),
         }
-    ).drop("_frame")
-    return lists, frames
+    )
+    # Halo copies only fed the frames; drop them before searching the lists.
+    return lists.where(~F.col(HALO_COL)), frames
 
 
 def support_resistance(
