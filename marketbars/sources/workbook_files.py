@@ -1,0 +1,122 @@
+"""Reading ``.xlsx`` workbooks from storage into cell rows.
+
+The binary-file source lists and reads the workbooks; each one is decoded in
+a ``mapInPandas`` task into rows of ``file_id, sheet_no, sheet_name, row_no,
+cells``, the shape ``marketbars.sources.workbooks`` ingests. A workbook is a
+zip archive and cannot be split, so parallelism comes from the number of
+files; a sheet holds at most 1,048,576 rows, which bounds one task's work.
+
+Only what price sheets use is decoded: shared strings, inline strings,
+numbers (kept as their stored text, so date serials stay exact), booleans
+and formula results. Blank cells are null elements.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SHEET_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("sheet_no", T.IntegerType()),
+        T.StructField("sheet_name", T.StringType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]
+)
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def decode_workbook(data: bytes) -> Iterator[tuple[int, str, int, list[str | None]]]:
+    """``(sheet_no, sheet_name, row_no, cells)`` for every row of every sheet."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        names = set(z.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.iter(f"{_MAIN}si")]
+        targets = {}
+        if "xl/_rels/workbook.xml.rels" in names:
+            rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+            for rel in rels.iter(f"{_PKG_REL}Relationship"):
+                target = rel.get("Target", "").lstrip("/")
+                targets[rel.get("Id")] = target if target.startswith("xl/") else f"xl/{target}"
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        for sheet_no, sheet in enumerate(book.iter(f"{_MAIN}sheet"), start=1):
+            part = targets.get(sheet.get(f"{_REL}id"), f"xl/worksheets/sheet{sheet_no}.xml")
+            if part not in names:
+                continue
+            ws = ElementTree.fromstring(z.read(part))
+            for row in ws.iter(f"{_MAIN}row"):
+                values: dict[int, str | None] = {}
+                for pos, c in enumerate(row.iter(f"{_MAIN}c")):
+                    ref = _CELL_REF.match(c.get("r", ""))
+                    col = _column_index(ref.group(1)) if ref else pos
+                    kind = c.get("t", "n")
+                    v = c.find(f"{_MAIN}v")
+                    if kind == "s" and v is not None and v.text is not None:
+                        values[col] = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        is_node = c.find(f"{_MAIN}is")
+                        values[col] = _text(is_node) if is_node is not None else None
+                    else:
+                        values[col] = v.text if v is not None else None
+                width = max(values) + 1 if values else 0
+                cells = [values.get(i) for i in range(width)]
+                yield sheet_no, sheet.get("name", ""), int(row.get("r", 0)), cells
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = [
+            (path, sheet_no, name, row_no, cells)
+            for path, content in zip(batch["path"], batch["content"])
+            for sheet_no, name, row_no, cells in decode_workbook(bytes(content))
+        ]
+        yield pd.DataFrame(out, columns=SHEET_ROW_SCHEMA.fieldNames())
+
+
+def read_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cell rows of every ``.xlsx`` file below ``root``.
+
+    ``file_id`` is the hash of the path relative to ``root``, as in
+    ``marketbars.sources.manifest.list_raw_files``.
+    """
+    prefix = root.rstrip("/").split(":", 1)[-1] + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.xlsx")
+        .load(root)
+        .select("path", "content")
+    )
+    rows = files.mapInPandas(_decode_batches, SHEET_ROW_SCHEMA)
+    full = F.col("path")
+    relative = full.substr(F.locate(prefix, full) + F.lit(len(prefix)), F.length(full))
+    return rows.select(
+        F.xxhash64(relative).alias("file_id"), "sheet_no", "sheet_name", "row_no", "cells"
+    )

@@ -1,0 +1,67 @@
+"""Listing a raw folder tree and reading workbooks straight from storage."""
+
+from __future__ import annotations
+
+import zipfile
+
+from marketbars.sources import manifest, workbooks
+from marketbars.sources.workbook_files import decode_workbook, read_workbook_rows
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def write_workbook(path):
+    """A two-sheet workbook with made-up prices, built from its XML parts."""
+    workbook = (
+        f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+        '<sheet name="Data" sheetId="1" r:id="rId1"/><sheet name="notes" sheetId="2" r:id="rId2"/>'
+        "</sheets></workbook>"
+    )
+    rels = (
+        f'<Relationships xmlns="{PKG}">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+        '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>'
+    )
+    names = ["Time", "Open", "High", "Low", "Close", "Volume"]
+    shared = f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{n}</t></si>" for n in names) + "</sst>"
+    header = "".join(f'<c r="{col}1" t="s"><v>{i}</v></c>' for i, col in enumerate("ABCDEF"))
+    row2 = (
+        '<c r="A2"><v>43560.78402777778</v></c><c r="B2"><v>114.289</v></c>'
+        '<c r="C2"><v>114.318</v></c><c r="E2"><v>114.287</v></c><c r="F2"><v>77</v></c>'
+    )
+    row3 = '<c r="A3" t="inlineStr"><is><t>2019.04.05 18:50</t></is></c><c r="B3"><v>114.3</v></c>'
+    sheet1 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">{header}</row><row r="2">{row2}</row><row r="3">{row3}</row></sheetData></worksheet>'
+    sheet2 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>source</t></is></c></row></sheetData></worksheet>'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", workbook)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", shared)
+        z.writestr("xl/worksheets/sheet1.xml", sheet1)
+        z.writestr("xl/worksheets/sheet2.xml", sheet2)
+
+
+def test_decode_workbook(tmp_path):
+    write_workbook(tmp_path / "b.xlsx")
+    rows = list(decode_workbook((tmp_path / "b.xlsx").read_bytes()))
+    assert rows[0] == (1, "Data", 1, ["Time", "Open", "High", "Low", "Close", "Volume"])
+    assert rows[1] == (1, "Data", 2, ["43560.78402777778", "114.289", "114.318", None, "114.287", "77"])
+    assert rows[2] == (1, "Data", 3, ["2019.04.05 18:50", "114.3"])
+    assert rows[3] == (2, "notes", 1, ["source"])
+
+
+def test_listing_and_workbooks_from_a_folder(spark, scratch_dir):
+    (scratch_dir / "desk" / "données").mkdir(parents=True)
+    (scratch_dir / "desk" / "EURUSD_1.csv").write_text("Time,Open,High,Low,Close,Volume\n")
+    write_workbook(scratch_dir / "desk" / "données" / "feed_UsdJpy.xlsx")
+    listing = manifest.list_raw_files(spark, str(scratch_dir))
+    files = {r["path"]: r for r in manifest.raw_manifest(listing).collect()}
+    assert set(files) == {"desk/EURUSD_1.csv", "desk/données/feed_UsdJpy.xlsx"}
+    assert files["desk/données/feed_UsdJpy.xlsx"]["depth"] == 3
+    rows = read_workbook_rows(spark, str(scratch_dir))
+    got = {r["row_no"]: r for r in workbooks.ingest_workbooks(listing, rows).collect()}
+    assert got[2]["Time"] == "2019.04.05 18:49" and got[2]["Low"] is None and got[2]["Volume"] == "77"
+    assert got[3]["Time"] == "2019.04.05 18:50" and got[3]["Close"] is None
+    routed = {r["path"]: r["currency_pair"] for r in manifest.route_instruments(listing).collect()}
+    assert routed == {"desk/EURUSD_1.csv": "EURUSD", "desk/données/feed_UsdJpy.xlsx": "USDJPY"}
