@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import bars as bar_ops
-from marketbars.operators import frames, indicators, screens
+from marketbars.operators import frames, indicators, quality, screens
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import exploration, gold, workspace
 from marketbars.sources import cleaning, csv_lines, landing, manifest, parquet, workbooks
@@ -273,3 +273,16 @@ def ohlcv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.ohlcv_stage_roundtrip(
         spark, table_path(data_dir, "minute_bars"), f"{root}/stage", 15
     )
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars and missing bars per resolution and instrument of the minute feed."""
+    return quality.bar_coverage(_minutes(spark, data_dir))
+
+
+def conflicting_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument minutes stored with different values."""
+    return quality.conflicting_minutes(_minutes(spark, data_dir))

@@ -97,4 +97,6 @@ def by_job() -> dict[str, str]:
         ),
         "swings_from_minutes": statement("hourly_bars_top_swings", bars=resampled(60)),
         "body_bounds": statement("hourly_bars_body_bounds"),
+        "bar_coverage": statement("minute_bars_bar_coverage"),
+        "conflicting_minutes": statement("minute_bars_conflicting_minutes"),
     }
