@@ -157,11 +157,15 @@ def find_peaks(
     width: Range = None,
     wlen: float | None = None,
     rel_height: float = 0.5,
+    candidates: str | None = None,
 ) -> DataFrame:
     """Append ``out``: ascending peak positions (``ARRAY<INT>``) of array column ``x``.
 
     ``x`` is cast to ``ARRAY<DOUBLE>``; a null array gives null. With no
-    selection arguments this is the plain rule.
+    selection arguments this is the plain rule. ``candidates`` optionally
+    names a column already holding the plain rule's peaks of ``x`` as
+    ``array<struct<pos, first, last>>``, ascending; the search then starts
+    from it.
     """
     if distance is not None and distance < 1:
         raise ValueError("distance must be at least 1")
@@ -176,8 +180,11 @@ def find_peaks(
     else:
         xs = f"_{out}_x"
         d = df.withColumn(xs, F.col(x).cast("array<double>"))
-    d = d.withColumn(ends, _run_ends(xs))
-    d = d.withColumn(cand, _candidates(xs, ends))
+    if candidates is None:
+        d = d.withColumn(ends, _run_ends(xs))
+        d = d.withColumn(cand, _candidates(xs, ends))
+    else:
+        d = d.withColumn(cand, F.col(candidates))
 
     def keep(pred) -> None:
         nonlocal d
@@ -252,4 +259,4 @@ def find_peaks(
 
             keep(wid)
     d = d.withColumn(out, F.transform(F.col(cand), lambda c: c["pos"]))
-    return d.select(*[c for c in cols if c != out], out)
+    return d.select(*[c for c in cols if c not in (out, candidates)], out)

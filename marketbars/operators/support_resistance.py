@@ -10,18 +10,22 @@ zero-based indices into the row's own list, not prices or times.
 
 The frame lists are built by one window over time slabs (see
 ``marketbars.operators.frames``), then dropped before anything else shuffles.
+Runs that are peaks are found once per slab with running windows: a run
+strictly inside a frame is a run of the whole series with the same
+neighbours, so each frame only collects the few peak runs inside it, and the
+selection filters work on those candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.peaks import find_peaks
 from marketbars.functions.time import duration_seconds
-from marketbars.operators.frames import HALO_COL, SlabbedFrames
+from marketbars.operators.frames import HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
 from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN, TIME
 
 UPPER = "upper_bound"
@@ -42,23 +46,88 @@ def body_bounds(bars: DataFrame) -> DataFrame:
     )
 
 
+def _peak_runs(value: str, before: WindowSpec) -> dict[str, Column]:
+    """Columns marking the runs of the whole slab series that are peaks.
+
+    A run is known to be a peak at the first row after it, where its right
+    neighbour appears; that row carries ``struct(first, last)`` of the run in
+    slab positions (``idx``). Only running windows are used, O(1) per row.
+    """
+    v = F.col(value)
+    prev = F.last(v, ignorenulls=True).over(before)
+    starts = v.isNotNull() & (prev.isNull() | (prev != v))
+    return {f"_{value}_prev": prev, f"_{value}_start": starts}
+
+
+def _peak_emits(value: str, idx: str, before: WindowSpec) -> Column:
+    v, prev, start = F.col(value), F.col(f"_{value}_prev"), F.col(f"_{value}_start")
+    # The run just before this row: where it started and what preceded it.
+    run_first = F.max(F.when(start, F.col(idx))).over(before)
+    left = F.last(F.when(start, F.struct(prev.alias("a"))), ignorenulls=True).over(before)["a"]
+    is_peak = start & prev.isNotNull() & left.isNotNull() & (left < prev) & (v < prev)
+    return F.when(is_peak, F.struct(run_first.alias("first"), (F.col(idx) - 1).alias("last")))
+
+
+def _local_candidates(emits: str, i0: str, i_last: str) -> Column:
+    """Peak runs lying strictly inside the frame, in the frame list's positions."""
+    inside = F.filter(
+        F.col(emits), lambda c: (c["first"] > F.col(i0)) & (c["last"] < F.col(i_last))
+    )
+    return F.transform(
+        inside,
+        lambda c: F.struct(
+            (F.floor((c["first"] + c["last"]) / 2) - F.col(i0)).cast("int").alias("pos"),
+            (c["first"] - F.col(i0)).cast("int").alias("first"),
+            (c["last"] - F.col(i0)).cast("int").alias("last"),
+        ),
+    )
+
+
 def _frame_bounds(
     bars: DataFrame, window_days: int, keys: Sequence[str], slab_seconds: int | None
 ) -> tuple[DataFrame, SlabbedFrames]:
-    """Bounds plus ``_upper_x`` and ``_lower_y`` (negated) frame lists, in row order."""
+    """Bounds, frame lists ``_upper_x`` and ``_lower_y`` (negated) in row order, and
+    their plain-rule peaks ``_upper_c`` and ``_lower_c``.
+
+    Upper and lower bounds are null on the same rows (both open and close
+    null), so one running position ``_idx`` serves both lists.
+    """
     seconds = duration_seconds(window_days, "days")
     frames = SlabbedFrames(
         body_bounds(bars), seconds, keys, TIME, slab_seconds, tie_break=(CLOSE, OPEN)
     )
+    by_row = Window.partitionBy(*keys, SLAB_COL).orderBy(
+        ORDER_COL, F.col(CLOSE).asc_nulls_first(), F.col(OPEN).asc_nulls_first()
+    )
+    before = by_row.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_row.rowsBetween(Window.unboundedPreceding, 0)
+    vals = frames.prepared.withColumns(
+        {"_u": F.col(UPPER).cast("double"), "_y": -F.col(LOWER).cast("double")}
+    )
+    vals = vals.withColumn("_idx", F.when(F.col("_u").isNotNull(), F.count("_u").over(upto) - 1))
+    vals = vals.withColumns({**_peak_runs("_u", before), **_peak_runs("_y", before)})
+    vals = vals.withColumns(
+        {"_u_emit": _peak_emits("_u", "_idx", before), "_y_emit": _peak_emits("_y", "_idx", before)}
+    )
     w = frames.window(seconds)
-    lists = frames.prepared.withColumns(
+    lists = vals.withColumns(
         {
-            "_upper_x": F.collect_list(F.col(UPPER).cast("double")).over(w),
-            "_lower_y": F.collect_list(-F.col(LOWER).cast("double")).over(w),
+            "_upper_x": F.collect_list("_u").over(w),
+            "_lower_y": F.collect_list("_y").over(w),
+            "_u_emits": F.collect_list("_u_emit").over(w),
+            "_y_emits": F.collect_list("_y_emit").over(w),
+            "_i0": F.min("_idx").over(w),
+            "_ilast": F.max("_idx").over(w),
         }
     )
     # Halo copies only fed the frames; drop them before searching the lists.
-    return lists.where(~F.col(HALO_COL)), frames
+    lists = lists.where(~F.col(HALO_COL)).withColumns(
+        {
+            "_upper_c": _local_candidates("_u_emits", "_i0", "_ilast"),
+            "_lower_c": _local_candidates("_y_emits", "_i0", "_ilast"),
+        }
+    )
+    return lists, frames
 
 
 def support_resistance(
@@ -85,10 +154,10 @@ def support_resistance(
     if bounds:
         added += [UPPER, LOWER]
     if peaks:
-        out = find_peaks(out, "_upper_x", PEAKS, **selection)
+        out = find_peaks(out, "_upper_x", PEAKS, candidates="_upper_c", **selection)
         added.append(PEAKS)
     if dips:
-        out = find_peaks(out, "_lower_y", DIPS, **selection)
+        out = find_peaks(out, "_lower_y", DIPS, candidates="_lower_c", **selection)
         added.append(DIPS)
     return frames.finish(out).select(*cols, *added)
 

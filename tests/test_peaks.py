@@ -183,21 +183,24 @@ def _frames_by_brute_force(pdf: pd.DataFrame, days: int, column: str, sign: floa
     return dict(out)
 
 
+@pytest.mark.parametrize("selection", [{}, sr.SCAN_SELECTION, {"distance": 5, "threshold": 0.0001}])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_hourly_peaks_and_dips_match_brute_force(spark, data_root, folder):
+def test_hourly_peaks_and_dips_match_brute_force(spark, data_root, folder, selection):
     data_dir = str(data_root / folder)
     hourly = spark.read.parquet(f"{data_dir}/hourly_bars.parquet")
-    if folder == "odd":
-        hourly = hourly.where("currency_pair = 'EURUSD'")
     indexed = hourly.withColumn("_row", F.monotonically_increasing_id())
     pdf = indexed.toPandas().set_index("_row")
-    result = sr.support_resistance_scan(indexed).select("_row", "peak_indices", "dip_indices").collect()
+    result = (
+        sr.support_resistance(indexed, 28, **selection)
+        .select("_row", "peak_indices", "dip_indices")
+        .collect()
+    )
     ups = _frames_by_brute_force(pdf, 28, "u", 1.0)
     downs = _frames_by_brute_force(pdf, 28, "l", -1.0)
     assert len(result) == len(pdf)
     for r in result:
-        assert list(r["peak_indices"]) == python_peaks(ups[r["_row"]], **sr.SCAN_SELECTION)
-        assert list(r["dip_indices"]) == python_peaks(downs[r["_row"]], **sr.SCAN_SELECTION)
+        assert list(r["peak_indices"]) == python_peaks(ups[r["_row"]], **selection)
+        assert list(r["dip_indices"]) == python_peaks(downs[r["_row"]], **selection)
 
 
 def test_unfiltered_job_columns(spark, data_root):
