@@ -16,7 +16,7 @@ from marketbars.ml.ohlcv_stage import OHLCVTransformer
 from marketbars.operators import indicators, screens
 from marketbars.plans import gold
 from marketbars.schema import BAR_SCHEMA, CURRENCY_PAIR, TIME
-from marketbars.sources.parquet import scan_partitioned, write_partitioned
+from marketbars.sources.parquet import save_mode, scan_partitioned, write_partitioned
 
 REPORT_COLUMNS = ("section", "rank", CURRENCY_PAIR, TIME, "value")
 
@@ -30,9 +30,11 @@ def exploration_run(spark: SparkSession, minutes: DataFrame, root: str) -> DataF
     features = indicators.add_indicators(hourly, (3,))
     write_partitioned(features, f"{root}/analysis/hourly_features_3day")
     swings = screens.top_swings(hourly, 20)
-    swings.write.mode("overwrite").parquet(f"{root}/analysis/top_hourly_swings")
+    swings.write.mode(save_mode(f"{root}/analysis/top_hourly_swings")).parquet(f"{root}/analysis/top_hourly_swings")
     ranking = screens.rank_open_close(daily)
-    ranking.write.mode("overwrite").parquet(f"{root}/analysis/daily_open_close_ranking")
+    ranking.write.mode(save_mode(f"{root}/analysis/daily_open_close_ranking")).parquet(
+        f"{root}/analysis/daily_open_close_ranking"
+    )
     swing_rows = spark.read.parquet(f"{root}/analysis/top_hourly_swings").select(
         F.lit("top_hourly_swing").alias("section"),
         F.col("rank").cast("long"),

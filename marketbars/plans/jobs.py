@@ -214,7 +214,9 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land routed files under a new silver folder and return the landed lines."""
     silver = workspace.job_folder(spark, "land_raw_files")
     listing, lines, rows = _raw(spark, data_dir)
-    manifest.rejected_files(listing).write.mode("overwrite").parquet(f"{silver}/rejected_files")
+    manifest.rejected_files(listing).write.mode(parquet.save_mode(f"{silver}/rejected_files")).parquet(
+        f"{silver}/rejected_files"
+    )
     landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{silver}/landed")
     return landing.read_landed(spark, f"{silver}/landed").select(*landing.LANDED_COLUMNS)
 

@@ -88,3 +88,20 @@ def test_stage_refuses_fine_resolutions():
         OHLCVTransformer(resolution_in_minutes=14)
     with pytest.raises(ValueError):
         OHLCVTransformer().setResolutionInMinutes(5)
+
+
+def test_writes_never_replace_foreign_folders(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from marketbars.sources import parquet
+
+    df = spark.createDataFrame([("EURUSD", 1.0)], "currency_pair string, close double")
+    foreign = scratch_dir / "foreign"
+    df.write.parquet(str(foreign))
+    with pytest.raises(AnalysisException):
+        parquet.write_partitioned(df, str(foreign))
+    assert spark.read.parquet(str(foreign)).count() == 1
+    own = str(scratch_dir / "own")
+    parquet.write_partitioned(df, own)
+    parquet.write_partitioned(df.union(df), own)
+    assert spark.read.parquet(own).count() == 2
