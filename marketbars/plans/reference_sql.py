@@ -50,6 +50,8 @@ def by_job() -> dict[str, str]:
     headers = statement("csv_file_headers")
     cleaned = cleaned_rows()
     hourly_features = statement("hourly_bars_forecast_features")
+    peaks = statement("hourly_bars_28day_peaks")
+    scan = statement("bars_28day_scan", bars="SELECT * FROM hourly_bars")
     return {
         "raw_manifest": statement("raw_files_manifest"),
         "route_instruments": routed,
@@ -97,6 +99,13 @@ def by_job() -> dict[str, str]:
         ),
         "swings_from_minutes": statement("hourly_bars_top_swings", bars=resampled(60)),
         "body_bounds": statement("hourly_bars_body_bounds"),
+        "support_resistance": peaks,
+        "resistance_peaks": f"SELECT * EXCLUDE (upper_bound, lower_bound, dip_indices) FROM ({peaks})",
+        "support_dips": f"SELECT * EXCLUDE (upper_bound, lower_bound, peak_indices) FROM ({peaks})",
+        "support_resistance_scan": scan,
+        "filtered_peaks": f"SELECT * EXCLUDE (upper_bound, lower_bound, dip_indices) FROM ({scan})",
+        "filtered_dips": f"SELECT * EXCLUDE (upper_bound, lower_bound, peak_indices) FROM ({scan})",
+        "peaks_from_minutes": statement("bars_28day_scan", bars=resampled(60)),
         "bar_coverage": statement("minute_bars_bar_coverage"),
         "conflicting_minutes": statement("minute_bars_conflicting_minutes"),
     }
