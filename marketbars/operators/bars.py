@@ -24,7 +24,7 @@ from marketbars.functions.time import (
     epoch_micros,
     epoch_seconds,
 )
-from marketbars.operators.frames import ORDER_COL, SlabbedFrames
+from marketbars.operators.frames import COPIES_COL, HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
 from marketbars.schema import (
     CLOSE,
     CURRENCY_PAIR,
@@ -73,7 +73,12 @@ def rolling_ohlcv(
     seconds = 60 * r
     cols = [TIME, OPEN, HIGH, LOW, CLOSE, VOLUME, *keys]
     frames = SlabbedFrames(
-        bars.where(F.col(TIME).isNotNull()).select(*cols), seconds, keys, TIME, slab_seconds
+        bars.where(F.col(TIME).isNotNull()).select(*cols),
+        seconds,
+        keys,
+        TIME,
+        slab_seconds,
+        compress_copies=True,
     )
     w = frames.window(seconds)
     order = _row_order(ORDER_COL)
@@ -83,11 +88,13 @@ def rolling_ohlcv(
         F.max(HIGH).over(w).alias(HIGH),
         F.min(LOW).over(w).alias(LOW),
         F.max_by(CLOSE, order).over(w).alias(CLOSE),
-        F.sum(VOLUME).over(w).cast("double").alias(VOLUME),
+        # Exact copies were collapsed; each counts as often as it occurred.
+        F.sum(F.col(VOLUME).cast("double") * F.col(COPIES_COL)).over(w).alias(VOLUME),
         *keys,
         ORDER_COL,
-        "_slab",
-        "_halo",
+        SLAB_COL,
+        HALO_COL,
+        COPIES_COL,
     )
     return frames.finish(out)
 

@@ -26,6 +26,10 @@ from marketbars.schema import CURRENCY_PAIR, TIME
 ORDER_COL = "_t_us"
 SLAB_COL = "_slab"
 HALO_COL = "_halo"
+COPIES_COL = "_copies"
+
+# Copies of one row are expanded back in chunks of at most this many rows.
+EXPAND_CHUNK = 1 << 16
 
 DAY_SECONDS = 86_400
 
@@ -72,6 +76,12 @@ class SlabbedFrames:
     slab and sorted by time and then those columns (nulls first), so that
     order-sensitive aggregates over a frame, such as ``collect_list``, see
     rows sharing a time in that order.
+
+    With ``compress_copies``, exact copies of a row are first collapsed into
+    one row with their count in ``_copies`` (a hash aggregation that combines
+    copies before shuffling), so a row repeated a huge number of times is one
+    row in the windows; frame aggregates must then weight rows by
+    ``_copies``. ``finish`` expands every row back to its copies.
     """
 
     def __init__(
@@ -82,6 +92,7 @@ class SlabbedFrames:
         time_col: str = TIME,
         slab_seconds: int | None = None,
         tie_break: Sequence[str] = (),
+        compress_copies: bool = False,
     ) -> None:
         if max_lookback_seconds < 0:
             raise ValueError("lookback must not be negative")
@@ -91,6 +102,9 @@ class SlabbedFrames:
         self.keys = list(keys)
         self.max_lookback_us = int(max_lookback_seconds) * MICROS
         self.slab_us = int(slab) * MICROS
+        self.compress_copies = compress_copies
+        if compress_copies:
+            df = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES_COL))
         t = F.col(ORDER_COL)
         # Exact integer slab id, also for times before the epoch.
         own = F.expr(f"({ORDER_COL} - pmod({ORDER_COL}, {self.slab_us})) div {self.slab_us}")
@@ -135,8 +149,19 @@ class SlabbedFrames:
         )
 
     def finish(self, df: DataFrame) -> DataFrame:
-        """Keep each input row once and drop the helper columns."""
-        return df.where(~F.col(HALO_COL)).drop(ORDER_COL, SLAB_COL, HALO_COL)
+        """Keep each input row once (with all its copies) and drop the helper columns."""
+        out = df.where(~F.col(HALO_COL)).drop(ORDER_COL, SLAB_COL, HALO_COL)
+        if not self.compress_copies:
+            return out
+        n = F.col(COPIES_COL)
+        # Two steps keep every generated array at most EXPAND_CHUNK long.
+        chunks = out.withColumn(
+            "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / EXPAND_CHUNK).cast("long")))
+        )
+        size = F.least(F.lit(EXPAND_CHUNK).cast("long"), n - F.col("_chunk") * EXPAND_CHUNK)
+        return chunks.withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
+            "_chunk", "_rep", COPIES_COL
+        )
 
 
 def lookback_frame(
@@ -152,11 +177,13 @@ def lookback_frame(
     ``[t - size, t]`` of the same series and the earliest time in it.
     """
     seconds = duration_seconds(window_size, unit_of_time)
-    frames = SlabbedFrames(bars.select(time_col, *keys), seconds, keys, time_col)
+    frames = SlabbedFrames(
+        bars.select(time_col, *keys), seconds, keys, time_col, compress_copies=True
+    )
     w = frames.window(seconds)
     out = frames.prepared.select(
         "*",
-        F.count(F.lit(1)).over(w).alias("frame_rows"),
+        F.sum(COPIES_COL).over(w).alias("frame_rows"),
         F.min(time_col).over(w).alias("frame_start"),
     )
     return frames.finish(out).select(time_col, *keys, "frame_rows", "frame_start")

@@ -22,10 +22,14 @@ def exchanges(text: str) -> int:
     return text.count("Exchange ")
 
 
-def test_features_share_one_exchange_and_no_python(spark, data_root):
+def test_features_share_one_sort_and_no_python(spark, data_root):
     hourly = spark.read.parquet(f"{data_root}/sf0.001/hourly_bars.parquet")
     text = plan(indicators.feature_table(hourly, ordered=False))
-    assert exchanges(text) == 1
+    # One exchange collapses exact copies (with a map-side partial aggregate),
+    # one clusters by series and slab; every frame shares one sort.
+    assert exchanges(text) == 2
+    assert text.count("HashAggregate") == 2
+    assert text.count("Sort [") == 1
     assert not any(n in text for n in PYTHON_NODES)
 
 

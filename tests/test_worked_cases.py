@@ -221,3 +221,51 @@ def test_slab_size_does_not_change_features(spark, data_root):
                 assert u == pytest.approx(v, rel=1e-12, abs=1e-15)
             else:
                 assert u == v
+
+
+def _python_features(closes):
+    """SMA, EMA and volatility of a frame's closes, written as plain loops."""
+    xs = [c for c in closes if c is not None]
+    n = len(xs)
+    if n == 0:
+        return None, None, None
+    sma = sum(xs) / n
+    alpha = 2.0 / (n + 1)
+    acc = 0.0
+    for x in xs:
+        acc = acc * alpha + x
+    ema = None if alpha**n == 1 else (1 - alpha) / (1 - alpha**n) * acc
+    vol = None
+    if n >= 2:
+        mean = sum(xs) / n
+        vol = (sum((x - mean) ** 2 for x in xs) / (n - 1)) ** 0.5 / n
+    return sma, ema, vol
+
+
+@pytest.mark.parametrize("copies", [5, 200_000])
+def test_a_huge_group_of_copies(spark, copies):
+    from pyspark.sql import functions as F
+
+    schema = "time timestamp, open float, high float, low float, close float, volume double, currency_pair string"
+    day = dt.datetime(2021, 1, 1, tzinfo=UTC)
+    few = spark.createDataFrame(
+        [(day, 1.0, 1.0, 1.0, 1.0, 1.0, "EURUSD"), (day + dt.timedelta(hours=2), 4.0, 4.0, 4.0, 4.0, 1.0, "EURUSD")],
+        schema,
+    )
+    hot = spark.range(copies).select(
+        F.lit(day + dt.timedelta(hours=1)).cast("timestamp").alias("time"),
+        *[F.lit(2.0).cast("float").alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1.0).alias("volume"),
+        F.lit("EURUSD").alias("currency_pair"),
+    )
+    out = indicators.add_indicators(few.unionByName(hot), (1,))
+    got = {r["close"]: r for r in out.groupBy("close").agg(
+        F.count(F.lit(1)).alias("n"), F.first("sma_1_day").alias("s"),
+        F.first("ema_1_day").alias("e"), F.first("volatility_1_day").alias("v"),
+    ).collect()}
+    assert got[2.0]["n"] == copies and got[1.0]["n"] == 1 and got[4.0]["n"] == 1
+    for close, frame in ((2.0, [1.0] + [2.0] * copies), (4.0, [1.0] + [2.0] * copies + [4.0])):
+        s, e, v = _python_features(frame)
+        assert got[close]["s"] == pytest.approx(s, rel=1e-12)
+        assert got[close]["e"] == pytest.approx(e, rel=1e-9)
+        assert got[close]["v"] == pytest.approx(v, rel=1e-6)
