@@ -27,7 +27,7 @@ def exploration_run(spark: SparkSession, minutes: DataFrame, root: str) -> DataF
     gold.write_resolutions(spark, minutes, gold_root)
     hourly = scan_partitioned(spark, gold.resolution_folder(gold_root, 60), BAR_SCHEMA)
     daily = scan_partitioned(spark, gold.resolution_folder(gold_root, 1440), BAR_SCHEMA)
-    features = indicators.add_indicators(hourly, (3,))
+    features = indicators.add_indicators(hourly, (3,), unique_rows=True)
     write_partitioned(features, f"{root}/analysis/hourly_features_3day")
     swings = screens.top_swings(hourly, 20)
     swings.write.mode(save_mode(f"{root}/analysis/top_hourly_swings")).parquet(f"{root}/analysis/top_hourly_swings")

@@ -82,12 +82,12 @@ def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sma_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-day SMA of hourly bars resampled from minute bars: the main analysis path."""
     hourly = bar_ops.resample_ohlcv(_minutes(spark, data_dir), 60)
-    return indicators.sma(hourly, 3)
+    return indicators.sma(hourly, 3, unique_rows=True)
 
 
 def features_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = bar_ops.resample_ohlcv(_minutes(spark, data_dir), 60)
-    return indicators.feature_table(hourly, ordered=False)
+    return indicators.feature_table(hourly, ordered=False, unique_rows=True)
 
 
 # --- screens and rankings ---------------------------------------------------
