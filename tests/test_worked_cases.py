@@ -269,3 +269,13 @@ def test_a_huge_group_of_copies(spark, copies):
         assert got[close]["s"] == pytest.approx(s, rel=1e-12)
         assert got[close]["e"] == pytest.approx(e, rel=1e-9)
         assert got[close]["v"] == pytest.approx(v, rel=1e-6)
+
+
+def test_plain_lookback_window_agrees_with_slabs(spark, data_root):
+    from pyspark.sql import functions as F
+
+    hourly = spark.read.parquet(f"{data_root}/odd/hourly_bars.parquet")
+    w = frames.lookback_window(3, "days", "time", "currency_pair")
+    plain = hourly.select("time", "currency_pair", F.count(F.lit(1)).over(w).alias("frame_rows"))
+    slabbed = frames.lookback_frame(hourly, 3, "days").select("time", "currency_pair", "frame_rows")
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, slabbed.collect()), key=str)
