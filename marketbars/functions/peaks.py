@@ -57,8 +57,12 @@ def _within(measure: Column, value: Range) -> Column:
     return cond
 
 
-def _at(arr: str, i: Column) -> Column:
-    return F.get(F.col(arr), i)
+def _arr(arr: str | Column) -> Column:
+    return F.col(arr) if isinstance(arr, str) else arr
+
+
+def _at(arr: str | Column, i: Column) -> Column:
+    return F.get(_arr(arr), i)
 
 
 def _run_ends(x: str) -> Column:
@@ -90,7 +94,7 @@ def _candidates(x: str, ends: str) -> Column:
     return F.filter(F.transform(F.col(ends), run), lambda c: c.isNotNull())
 
 
-def _walk(x: str, p: Column, stop: Column, step: int) -> Column:
+def _walk(x: str | Column, p: Column, stop: Column, step: int) -> Column:
     """Walk from ``p`` toward ``stop`` (inclusive) while values are at most ``x[p]``.
 
     Returns ``struct(m, base)``: the smallest value seen, ``x[p]`` included,
@@ -115,10 +119,9 @@ def _walk(x: str, p: Column, stop: Column, step: int) -> Column:
     return F.aggregate(F.sequence(p, stop, F.lit(step)), init, step_fn)
 
 
-def _prominence_data(x: str, peak: Column, wlen: float | None) -> Column:
-    """``struct(prom, lbase, rbase)`` for one candidate."""
-    p = peak["pos"]
-    n = F.size(F.col(x))
+def prominence_data(x: str | Column, p: Column, wlen: float | None) -> Column:
+    """``struct(prom, lbase, rbase)`` of the peak at position ``p`` of array ``x``."""
+    n = F.size(_arr(x))
     lo, hi = F.lit(0), n - 1
     if wlen is not None:
         half = int(math.ceil(wlen)) // 2
@@ -130,7 +133,7 @@ def _prominence_data(x: str, peak: Column, wlen: float | None) -> Column:
     return F.struct(prom.alias("prom"), left["base"].alias("lbase"), right["base"].alias("rbase"))
 
 
-def _crossing(x: str, p: Column, bound: Column, height: Column, step: int) -> Column:
+def _crossing(x: str | Column, p: Column, bound: Column, height: Column, step: int) -> Column:
     """Interpolated position where the array first falls to ``height``, walking from ``p``."""
     # First index from p toward bound (exclusive of bound) with x <= height, else bound.
     first_low = F.aggregate(
@@ -145,6 +148,14 @@ def _crossing(x: str, p: Column, bound: Column, height: Column, step: int) -> Co
     return F.when(F.lit(step) < 0, i + shift).otherwise(i - shift)
 
 
+def peak_width(x: str | Column, p: Column, pd: Column, rel_height: float) -> Column:
+    """Width at ``x[p] - prominence * rel_height`` between the interpolated crossings."""
+    h = _at(x, p) - pd["prom"] * F.lit(float(rel_height))
+    left = _crossing(x, p, pd["lbase"], h, -1)
+    right = _crossing(x, p, pd["rbase"], h, 1)
+    return right - left
+
+
 def find_peaks(
     df: DataFrame,
     x: str,
@@ -158,6 +169,7 @@ def find_peaks(
     wlen: float | None = None,
     rel_height: float = 0.5,
     candidates: str | None = None,
+    runs: tuple[str, str, str] | None = None,
 ) -> DataFrame:
     """Append ``out``: ascending peak positions (``ARRAY<INT>``) of array column ``x``.
 
@@ -166,6 +178,14 @@ def find_peaks(
     names a column already holding the plain rule's peaks of ``x`` as
     ``array<struct<pos, first, last>>``, ascending; the search then starts
     from it.
+
+    ``runs`` switches to collapsed input, where ``x`` is not needed: it names
+    a column of ``array<struct<v, m, idx>>`` (``m`` equal values starting at
+    position ``idx``), the position of the list's first value and the list
+    length. Candidates then also carry ``v``, ``lv`` and ``rv`` (the run's
+    value and its neighbours' values), and prominence and width walk a window
+    of at most ``wlen`` values expanded around each candidate, so ``wlen`` is
+    required for them.
     """
     if distance is not None and distance < 1:
         raise ValueError("distance must be at least 1")
@@ -175,12 +195,52 @@ def find_peaks(
         raise ValueError("rel_height must be non-negative")
     ends, cand = f"_{out}_ends", f"_{out}_cand"
     cols = df.columns
-    if dict(df.dtypes)[x] == "array<double>":
+    if runs is not None:
+        if (prominence is not None or width is not None) and wlen is None:
+            raise ValueError("collapsed input needs wlen for prominence and width")
+        xs, d = None, df
+    elif dict(df.dtypes)[x] == "array<double>":
         xs, d = x, df
     else:
         xs = f"_{out}_x"
         d = df.withColumn(xs, F.col(x).cast("array<double>"))
+
+    def value(c):
+        return c["v"] if runs is not None else _at(xs, c["pos"])
+
+    def neighbours(c):
+        if runs is None:
+            return _at(xs, c["pos"] - 1), _at(xs, c["pos"] + 1)
+        # Inside a plateau the neighbour is the run's own value.
+        left = F.when(c["pos"] > c["first"], c["v"]).otherwise(c["lv"])
+        right = F.when(c["pos"] < c["last"], c["v"]).otherwise(c["rv"])
+        return left, right
+
+    def view(c):
+        """The array to walk for a candidate and the candidate's index in it."""
+        if runs is None:
+            return F.col(xs), c["pos"]
+        entries, start, size = runs
+        half = int(math.ceil(wlen)) // 2
+        lo = F.greatest(c["pos"] - half, F.lit(0))
+        hi = F.least(c["pos"] + half, F.col(size) - 1)
+        near = F.filter(
+            F.col(entries),
+            lambda e: (e["idx"] - F.col(start) <= hi) & (e["idx"] - F.col(start) + e["m"] - 1 >= lo),
+        )
+        window = F.flatten(
+            F.transform(
+                near,
+                lambda e: F.array_repeat(
+                    e["v"],
+                    (F.least(e["idx"] - F.col(start) + e["m"] - 1, hi) - F.greatest(e["idx"] - F.col(start), lo) + 1).cast("int"),
+                ),
+            )
+        )
+        return window, (c["pos"] - lo).cast("int")
     if candidates is None:
+        if runs is not None:
+            raise ValueError("collapsed input needs candidates")
         d = d.withColumn(ends, _run_ends(xs))
         d = d.withColumn(cand, _candidates(xs, ends))
     else:
@@ -193,13 +253,14 @@ def find_peaks(
     if plateau_size is not None:
         keep(lambda c: _within(c["last"] - c["first"] + 1, plateau_size))
     if height is not None:
-        keep(lambda c: _within(_at(xs, c["pos"]), height))
+        keep(lambda c: _within(value(c), height))
     if threshold is not None:
         lo, hi = _bounds(threshold)
 
         def thr(c):
-            v = _at(xs, c["pos"])
-            left, right = v - _at(xs, c["pos"] - 1), v - _at(xs, c["pos"] + 1)
+            v = value(c)
+            lv, rv = neighbours(c)
+            left, right = v - lv, v - rv
             cond = F.lit(True)
             if lo is not None:
                 cond = cond & (F.least(left, right) >= F.lit(float(lo)))
@@ -218,7 +279,7 @@ def find_peaks(
                 F.transform(
                     F.col(cand),
                     lambda c: F.struct(
-                        (-_at(xs, c["pos"])).alias("v"), (-c["pos"]).alias("np"), c["pos"].alias("pos")
+                        (-value(c)).alias("v"), (-c["pos"]).alias("np"), c["pos"].alias("pos")
                     ),
                 )
             ),
@@ -234,29 +295,33 @@ def find_peaks(
         keep(lambda c: F.array_contains(F.col(f"_{out}_kept"), c["pos"]))
         d = d.drop(by_priority, f"_{out}_kept")
     if prominence is not None or width is not None:
-        d = d.withColumn(
-            cand,
-            F.transform(
-                F.col(cand),
-                lambda c: F.struct(
-                    c["pos"].alias("pos"),
-                    c["first"].alias("first"),
-                    c["last"].alias("last"),
-                    _prominence_data(xs, c, wlen).alias("pd"),
+        # A collapsed window already spans at most wlen values around the peak.
+        walk_wlen = None if runs is not None else wlen
+
+        if runs is not None:
+            # Build each candidate's value window once; the walks read it many times.
+            d = d.withColumn(
+                cand,
+                F.transform(
+                    F.col(cand),
+                    lambda c: F.struct(
+                        c["pos"].alias("pos"), view(c)[0].alias("win"), view(c)[1].alias("at")
+                    ),
                 ),
-            ),
-        )
+            )
+
+        def measured(c):
+            arr, at = (c["win"], c["at"]) if runs is not None else view(c)
+            pd = prominence_data(arr, at, walk_wlen)
+            fields = [c["pos"].alias("pos"), pd.alias("pd")]
+            if width is not None:
+                fields.append(peak_width(arr, at, pd, rel_height).alias("width"))
+            return F.struct(*fields)
+
+        d = d.withColumn(cand, F.transform(F.col(cand), measured))
         if prominence is not None:
             keep(lambda c: _within(c["pd"]["prom"], prominence))
         if width is not None:
-
-            def wid(c):
-                p = c["pos"]
-                h = _at(xs, p) - c["pd"]["prom"] * F.lit(float(rel_height))
-                left = _crossing(xs, p, c["pd"]["lbase"], h, -1)
-                right = _crossing(xs, p, c["pd"]["rbase"], h, 1)
-                return _within(right - left, width)
-
-            keep(wid)
+            keep(lambda c: _within(c["width"], width))
     d = d.withColumn(out, F.transform(F.col(cand), lambda c: c["pos"]))
     return d.select(*[c for c in cols if c not in (out, candidates)], out)

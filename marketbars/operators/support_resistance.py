@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.peaks import find_peaks
 from marketbars.functions.time import duration_seconds
-from marketbars.operators.frames import HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
+from marketbars.operators.frames import COPIES_COL, HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
 from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN, TIME
 
 UPPER = "upper_bound"
@@ -65,7 +65,16 @@ def _peak_emits(value: str, idx: str, before: WindowSpec) -> Column:
     run_first = F.max(F.when(start, F.col(idx))).over(before)
     left = F.last(F.when(start, F.struct(prev.alias("a"))), ignorenulls=True).over(before)["a"]
     is_peak = start & prev.isNotNull() & left.isNotNull() & (left < prev) & (v < prev)
-    return F.when(is_peak, F.struct(run_first.alias("first"), (F.col(idx) - 1).alias("last")))
+    return F.when(
+        is_peak,
+        F.struct(
+            run_first.alias("first"),
+            (F.col(idx) - 1).alias("last"),
+            prev.alias("v"),
+            left.alias("lv"),
+            v.alias("rv"),
+        ),
+    )
 
 
 def _local_candidates(emits: str, i0: str, i_last: str) -> Column:
@@ -79,52 +88,78 @@ def _local_candidates(emits: str, i0: str, i_last: str) -> Column:
             (F.floor((c["first"] + c["last"]) / 2) - F.col(i0)).cast("int").alias("pos"),
             (c["first"] - F.col(i0)).cast("int").alias("first"),
             (c["last"] - F.col(i0)).cast("int").alias("last"),
+            c["v"].alias("v"),
+            c["lv"].alias("lv"),
+            c["rv"].alias("rv"),
         ),
     )
 
 
 def _frame_bounds(
-    bars: DataFrame, window_days: int, keys: Sequence[str], slab_seconds: int | None
+    bars: DataFrame,
+    window_days: int,
+    keys: Sequence[str],
+    slab_seconds: int | None,
+    collapsed: bool = False,
+    need_runs: bool = False,
 ) -> tuple[DataFrame, SlabbedFrames]:
-    """Bounds, frame lists ``_upper_x`` and ``_lower_y`` (negated) in row order, and
-    their plain-rule peaks ``_upper_c`` and ``_lower_c``.
+    """Bounds, frame data and plain-rule peaks ``_upper_c`` / ``_lower_c`` per row.
 
     Upper and lower bounds are null on the same rows (both open and close
-    null), so one running position ``_idx`` serves both lists.
+    null), so one running position serves both lists. Uncollapsed, the frame
+    lists ``_upper_x`` and ``_lower_y`` (negated) are collected. Collapsed,
+    exact copies are one row with a count, positions are weighted by it, and
+    ``_u_runs`` / ``_y_runs`` hold ``struct(v, m, idx)`` entries when the
+    selection needs to walk values.
     """
     seconds = duration_seconds(window_days, "days")
     frames = SlabbedFrames(
-        body_bounds(bars), seconds, keys, TIME, slab_seconds, tie_break=(CLOSE, OPEN)
+        body_bounds(bars),
+        seconds,
+        keys,
+        TIME,
+        slab_seconds,
+        tie_break=(CLOSE, OPEN),
+        compress_copies=collapsed,
     )
     by_row = Window.partitionBy(*keys, SLAB_COL).orderBy(
         ORDER_COL, F.col(CLOSE).asc_nulls_first(), F.col(OPEN).asc_nulls_first()
     )
     before = by_row.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_row.rowsBetween(Window.unboundedPreceding, 0)
     vals = frames.prepared.withColumns(
         {"_u": F.col(UPPER).cast("double"), "_y": -F.col(LOWER).cast("double")}
     )
-    vals = vals.withColumn("_idx", F.when(F.col("_u").isNotNull(), F.count("_u").over(upto) - 1))
+    present = F.col("_u").isNotNull()
+    copies = F.col(COPIES_COL) if collapsed else F.lit(1).cast("long")
+    # Position of the row's first copy in the slab's list of present values.
+    start_pos = F.coalesce(F.sum(F.when(present, copies)).over(before), F.lit(0).cast("long"))
+    vals = vals.withColumn("_idx", F.when(present, start_pos))
+    vals = vals.withColumn("_idx_end", F.col("_idx") + copies - 1)
     vals = vals.withColumns({**_peak_runs("_u", before), **_peak_runs("_y", before)})
     vals = vals.withColumns(
         {"_u_emit": _peak_emits("_u", "_idx", before), "_y_emit": _peak_emits("_y", "_idx", before)}
     )
     w = frames.window(seconds)
-    lists = vals.withColumns(
-        {
-            "_upper_x": F.collect_list("_u").over(w),
-            "_lower_y": F.collect_list("_y").over(w),
-            "_u_emits": F.collect_list("_u_emit").over(w),
-            "_y_emits": F.collect_list("_y_emit").over(w),
-            "_i0": F.min("_idx").over(w),
-            "_ilast": F.max("_idx").over(w),
-        }
-    )
+    collected = {
+        "_u_emits": F.collect_list("_u_emit").over(w),
+        "_y_emits": F.collect_list("_y_emit").over(w),
+        "_i0": F.min("_idx").over(w),
+        "_ilast": F.max("_idx_end").over(w),
+    }
+    if not collapsed:
+        collected["_upper_x"] = F.collect_list("_u").over(w)
+        collected["_lower_y"] = F.collect_list("_y").over(w)
+    elif need_runs:
+        for v, name in (("_u", "_u_runs"), ("_y", "_y_runs")):
+            entry = F.struct(F.col(v).alias("v"), copies.alias("m"), F.col("_idx").alias("idx"))
+            collected[name] = F.collect_list(F.when(present, entry)).over(w)
+    lists = vals.withColumns(collected)
     # Halo copies only fed the frames; drop them before searching the lists.
     lists = lists.where(~F.col(HALO_COL)).withColumns(
         {
             "_upper_c": _local_candidates("_u_emits", "_i0", "_ilast"),
             "_lower_c": _local_candidates("_y_emits", "_i0", "_ilast"),
+            "_n": F.col("_ilast") - F.col("_i0") + 1,
         }
     )
     return lists, frames
@@ -148,17 +183,27 @@ def support_resistance(
     lower bounds. ``bounds`` keeps ``upper_bound`` and ``lower_bound``.
     """
     cols = list(bars.columns)
-    lists, frames = _frame_bounds(bars, window_days, keys, slab_seconds)
+    walks = selection.get("prominence") is not None or selection.get("width") is not None
+    # Exact copies are collapsed unless a walk could span the whole frame.
+    collapsed = not walks or selection.get("wlen") is not None
+    lists, frames = _frame_bounds(bars, window_days, keys, slab_seconds, collapsed, walks)
     out = lists
     added: list[str] = []
     if bounds:
         added += [UPPER, LOWER]
-    if peaks:
-        out = find_peaks(out, "_upper_x", PEAKS, candidates="_upper_c", **selection)
-        added.append(PEAKS)
-    if dips:
-        out = find_peaks(out, "_lower_y", DIPS, candidates="_lower_c", **selection)
-        added.append(DIPS)
+    for wanted, values, runs, cands, name in (
+        (peaks, "_upper_x", "_u_runs", "_upper_c", PEAKS),
+        (dips, "_lower_y", "_y_runs", "_lower_c", DIPS),
+    ):
+        if not wanted:
+            continue
+        if collapsed:
+            out = find_peaks(
+                out, cands, name, candidates=cands, runs=(runs, "_i0", "_n"), **selection
+            )
+        else:
+            out = find_peaks(out, values, name, candidates=cands, **selection)
+        added.append(name)
     return frames.finish(out).select(*cols, *added)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -183,7 +184,15 @@ def _frames_by_brute_force(pdf: pd.DataFrame, days: int, column: str, sign: floa
     return dict(out)
 
 
-@pytest.mark.parametrize("selection", [{}, sr.SCAN_SELECTION, {"distance": 5, "threshold": 0.0001}])
+@pytest.mark.parametrize(
+    "selection",
+    [
+        {},
+        sr.SCAN_SELECTION,
+        {"distance": 5, "threshold": 0.0001},
+        {"width": 1.5, "wlen": 10, "height": 1.0},
+    ],
+)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_hourly_peaks_and_dips_match_brute_force(spark, data_root, folder, selection):
     data_dir = str(data_root / folder)
@@ -208,3 +217,38 @@ def test_unfiltered_job_columns(spark, data_root):
     assert df.columns[-4:] == ["upper_bound", "lower_bound", "peak_indices", "dip_indices"]
     assert dict(df.dtypes)["peak_indices"] == "array<int>"
     assert dict(df.dtypes)["upper_bound"] == "float"
+
+
+@pytest.mark.parametrize("copies", [3, 50_000])
+def test_copies_form_plateaus(spark, copies):
+    """Copies of one bar are collapsed for the search but still count as positions."""
+    schema = "time timestamp, open float, high float, low float, close float, volume double, currency_pair string"
+    day = dt.datetime(2021, 1, 4, tzinfo=dt.timezone.utc)
+    closes = [1.0, 3.0, 2.0, 5.0, 4.0, 6.0, 0.5]
+    few = spark.createDataFrame(
+        [(day + dt.timedelta(hours=i), c, c, c, c, 1.0, "EURUSD") for i, c in enumerate(closes) if i != 3],
+        schema,
+    )
+    hot = spark.range(copies).select(
+        F.lit(day + dt.timedelta(hours=3)).cast("timestamp").alias("time"),
+        *[F.lit(5.0).cast("float").alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1.0).alias("volume"),
+        F.lit("EURUSD").alias("currency_pair"),
+    )
+    bars = few.unionByName(hot)
+    for selection in ({}, {"plateau_size": 3, "prominence": 0.5, "wlen": 14}, {"width": 2, "wlen": 6}):
+        out = sr.support_resistance(bars, 28, **selection)
+        got = {
+            r["close"]: (list(r["p"]), r["n"])
+            for r in out.groupBy("close").agg(
+                F.first("peak_indices").alias("p"), F.count(F.lit(1)).alias("n")
+            ).collect()
+        }
+        assert got[5.0][1] == copies
+        expanded = closes[:3] + [5.0] * copies + closes[4:]
+        for i, c in enumerate(closes):
+            if i == 3:
+                frame = closes[:3] + [5.0] * copies
+            else:
+                frame = expanded[: i + (copies - 1 if i > 3 else 0) + 1]
+            assert got[c][0] == python_peaks(frame, **selection), (selection, c)
