@@ -43,7 +43,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4000, id_c
 
     The rows are chosen by a hash of their id; null ids and domains are left
     out. Tasks count byte pairs; the driver receives one count for each pair
-    and domain.
+    and domain. Without any labelled text there is one domain, with no name.
     """
     known = labelled.where(F.col(id_col).isNotNull() & F.col("domain").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("domain").cast("string").alias("domain"))
     share = min(1.0, max_rows / max(known.count(), 1))
@@ -64,9 +64,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4000, id_c
 
     found = texts.join(F.broadcast(known), "id").select("domain", "text").mapInArrow(run, "domain string, pair long, n long")
     table = found.groupBy("domain", "pair").agg(F.sum("n").alias("n")).toPandas()
-    domains = tuple(sorted(set(table["domain"])))
-    if not domains:
-        raise ValueError("no labelled document to learn domains from")
+    domains = tuple(sorted(set(table["domain"]))) or ("",)
     counts = np.full((PAIRS, len(domains)), 0.5)
     np.add.at(counts, (table["pair"], table["domain"].map(domains.index)), table["n"])
     return DomainModel(domains, np.log(counts / counts.sum(0)).astype(np.float32))

@@ -25,6 +25,7 @@ BITS = 64
 PARTS = 4
 SEED = 42
 #: Fingerprints in a bucket above which it is divided, and cost of one more row in a bucket against comparing one pair.
+#: The first must exceed the 697 values within three bits of one of 16: their bucket cannot be divided.
 MOST_IN_BUCKET = 1024
 ROW_COST = 64
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
