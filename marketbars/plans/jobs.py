@@ -14,6 +14,7 @@ from marketbars.operators import bars as bar_ops
 from marketbars.operators import frames, indicators, quality, screens
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import exploration, gold, workspace
+from marketbars.schema import CURRENCY_PAIR
 from marketbars.sources import cleaning, csv_lines, landing, manifest, parquet, workbooks
 from marketbars.sources.tables import read_table, table_path
 
@@ -75,8 +76,8 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 20 rows of the forecasting feature table."""
-    features = indicators.feature_table(_hours(spark, data_dir), ordered=False)
-    return indicators.series_preview(features, 20)
+    hours = indicators.history_of_first(_hours(spark, data_dir), 20)
+    return indicators.series_preview(indicators.feature_table(hours, ordered=False), 20)
 
 
 def hourly_sma_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,13 @@ def features_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.feature_table(hourly, ordered=False, unique_rows=True)
 
 
+def multi_resolution_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMA, EMA and volatility at 1 and 3 days on bars of every written resolution."""
+    bars = bar_ops.resample_multi(_minutes(spark, data_dir))
+    keys = (bar_ops.RESOLUTION_COL, CURRENCY_PAIR)
+    return indicators.feature_table(bars, ordered=False, unique_rows=True, keys=keys)
+
+
 # --- screens and rankings ---------------------------------------------------
 
 
@@ -214,9 +222,7 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land routed files under a new silver folder and return the landed lines."""
     silver = workspace.job_folder(spark, "land_raw_files")
     listing, lines, rows = _raw(spark, data_dir)
-    manifest.rejected_files(listing).write.mode(parquet.save_mode(f"{silver}/rejected_files")).parquet(
-        f"{silver}/rejected_files"
-    )
+    manifest.rejected_files(listing).write.parquet(f"{silver}/rejected_files")
     landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{silver}/landed")
     return landing.read_landed(spark, f"{silver}/landed").select(*landing.LANDED_COLUMNS)
 
@@ -248,11 +254,9 @@ def raw_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write minute bars partitioned by instrument (twice, to show reruns replace) and read back."""
+    """Write minute bars partitioned by instrument and read them back."""
     target = workspace.job_folder(spark, "parquet_roundtrip")
-    minutes = _minutes(spark, data_dir)
-    parquet.write_partitioned(minutes, target)
-    return parquet.roundtrip(spark, minutes, target)
+    return parquet.roundtrip(spark, _minutes(spark, data_dir), target)
 
 
 def write_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from itertools import takewhile
 
 import pandas as pd
 import pytest
@@ -60,44 +61,22 @@ def python_peaks(x, plateau_size=None, height=None, threshold=None, distance=Non
                 if k != j and abs(peaks[k][0] - peaks[j][0]) < gap:
                     keep[k] = False
         peaks = [p for p, k in zip(peaks, keep) if k]
-    if prominence is not None or width is not None:
-        data = []
-        for p in peaks:
-            pos = p[0]
-            lo_i, hi_i = 0, n - 1
-            if wlen is not None:
-                half = math.ceil(wlen) // 2
-                lo_i, hi_i = max(pos - half, 0), min(pos + half, n - 1)
-            i, lmin, lbase = pos, x[pos], pos
-            while lo_i <= i and x[i] <= x[pos]:
-                if x[i] < lmin:
-                    lmin, lbase = x[i], i
-                i -= 1
-            i, rmin, rbase = pos, x[pos], pos
-            while i <= hi_i and x[i] <= x[pos]:
-                if x[i] < rmin:
-                    rmin, rbase = x[i], i
-                i += 1
-            data.append((p, x[pos] - max(lmin, rmin), lbase, rbase))
-        if prominence is not None:
-            data = [d for d in data if ok(d[1], prominence)]
-        if width is not None:
-            kept = []
-            for p, prom, lb, rb in data:
-                pos = p[0]
-                h = x[pos] - prom * rel_height
-                i = pos
-                while lb < i and h < x[i]:
-                    i -= 1
-                left = i + ((h - x[i]) / (x[i + 1] - x[i]) if x[i] < h else 0)
-                i = pos
-                while i < rb and h < x[i]:
-                    i += 1
-                right = i - ((h - x[i]) / (x[i - 1] - x[i]) if x[i] < h else 0)
-                if ok(right - left, width):
-                    kept.append((p, prom, lb, rb))
-            data = kept
-        peaks = [d[0] for d in data]
+    def crossing(way, level):
+        """Steps outward until the values fall to ``level``, between the last two in proportion."""
+        way = way[: way.index(min(way)) + 1]
+        at = next((k for k, v in enumerate(way) if v <= level), len(way) - 1)
+        return at - (level - way[at]) / (way[at - 1] - way[at]) if way[at] < level else at
+
+    half = n if wlen is None else math.ceil(wlen) // 2
+    kept = []
+    for p in peaks:
+        top = x[p[0]]
+        outward = (x[max(p[0] - half, 0) : p[0]][::-1], x[p[0] + 1 : p[0] + half + 1])
+        ways = [[top, *takewhile(lambda v: v <= top, side)] for side in outward]
+        rise = top - max(map(min, ways))
+        if ok(rise, prominence) and (width is None or ok(sum(crossing(w, top - rise * rel_height) for w in ways), width)):
+            kept.append(p)
+    peaks = kept
     return [p[0] for p in peaks]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import Pipeline, PipelineModel
 
 from marketbars.ml import OHLCVTransformer
@@ -46,7 +47,7 @@ def test_peaks_run_without_python(spark, data_root):
     hourly = spark.read.parquet(f"{data_root}/sf0.001/hourly_bars.parquet")
     text = plan(sr.support_resistance_scan(hourly))
     assert not any(n in text for n in PYTHON_NODES)
-    assert exchanges(text) == 1
+    assert exchanges(text) == 2  # collapse exact copies, then frames
 
 
 def test_cutoff_is_pushed_to_the_scan(spark, data_root):
@@ -94,18 +95,38 @@ def test_stage_refuses_fine_resolutions():
         OHLCVTransformer().setResolutionInMinutes(5)
 
 
-def test_writes_never_replace_foreign_folders(spark, scratch_dir):
-    from pyspark.errors import AnalysisException
-
+def test_writes_leave_other_files_alone_and_reruns_replace(spark, scratch_dir):
     from marketbars.sources import parquet
 
     df = spark.createDataFrame([("EURUSD", 1.0)], "currency_pair string, close double")
-    foreign = scratch_dir / "foreign"
-    df.write.parquet(str(foreign))
-    with pytest.raises(AnalysisException):
-        parquet.write_partitioned(df, str(foreign))
-    assert spark.read.parquet(str(foreign)).count() == 1
-    own = str(scratch_dir / "own")
-    parquet.write_partitioned(df, own)
-    parquet.write_partitioned(df.union(df), own)
-    assert spark.read.parquet(own).count() == 2
+    target = str(scratch_dir / "table")
+    df.union(df).union(df).write.parquet(target)
+    before = sorted(p.name for p in (scratch_dir / "table").iterdir())
+    for copies in (df, df.union(df)):
+        parquet.write_partitioned(copies, target)
+        assert parquet.scan_partitioned(spark, target, df.schema).count() == copies.count()
+    assert set(before) <= {p.name for p in (scratch_dir / "table").iterdir()}
+    stopped = scratch_dir / "table" / f"{parquet.RUN}{9:020d}9-stopped" / "currency_pair=EURUSD"
+    stopped.mkdir(parents=True)
+    assert parquet.scan_partitioned(spark, target, df.schema).count() == 2
+
+
+def test_serials_round_to_the_nearest_minute(spark):
+    from marketbars.sources.workbooks import serial_to_minute_text
+
+    cases = {"44197.000347222222": "2021.01.01 00:00", "44197.000347222223": "2021.01.01 00:01", "44197.5": "2021.01.01 12:00", "n/a": "n/a"}
+    rows = spark.createDataFrame([(c,) for c in cases], "t string")
+    assert {r.t: r.m for r in rows.withColumn("m", serial_to_minute_text(F.col("t"))).collect()} == cases
+
+
+def test_listing_of_a_folder_tree(spark, scratch_dir):
+    from marketbars.sources import manifest
+
+    (scratch_dir / "desk" / "données").mkdir(parents=True)
+    for name in ("desk/EURUSD_1.csv", "desk/données/feed_UsdJpy.xlsx"):
+        (scratch_dir / name).write_text("x")
+    listing = manifest.list_raw_files(spark, str(scratch_dir))
+    assert {r["path"]: r["currency_pair"] for r in manifest.route_instruments(listing).collect()} == {
+        "desk/EURUSD_1.csv": "EURUSD",
+        "desk/données/feed_UsdJpy.xlsx": "USDJPY",
+    }
