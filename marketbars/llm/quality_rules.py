@@ -23,6 +23,8 @@ REPEAT = 5
 #: Documents below which a group has no estimate, and the share of nearest ones that make it.
 LEAST_GROUP, NEAREST = 100, 0.75
 STEPS = 5
+#: Parts that the rows of one group are dealt to, as one group may hold most rows.
+PARTS = 64
 #: Bands of squared distance, eight to a factor of two, from 2 ** -8.
 BANDS, PER_OCTAVE, LOWEST = 200, 8, 8
 #: Least standard deviation of each statistic, so that constant ones do not reject slight differences.
@@ -114,8 +116,14 @@ def _nearest(table: pa.Table) -> dict:
 _MODEL = "group string, model struct<mean:array<double>,whiten:array<array<double>>,size:long>"
 
 
+def _with_models(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` beside the model of their group, joined by group and ``part``."""
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    return rows.join(models.withColumn("part", parts), ["group", "part"], how)
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """``(group, model)`` from ``rows`` with ``group`` and the array ``x``, for groups of at least ``LEAST_GROUP`` rows.
+    """``(group, model)`` from ``rows`` with ``group``, ``part`` (below ``PARTS``) and the array ``x``, for groups of at least ``LEAST_GROUP`` rows.
 
     Starts at the medians with spreads from the quartiles.
     """
@@ -139,7 +147,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     moments = [F.get("x", F.lit(i)) for i in range(FEATURES)] + products
     for _ in range(STEPS):
         octaves = (F.log2(F.greatest(_distance(F.col("x"), F.col("model")), F.lit(2.0**-LOWEST))) + LOWEST) * PER_OCTAVE
-        banded = rows.join(models, "group").withColumn("band", F.least(F.floor(octaves), F.lit(BANDS)))
+        banded = _with_models(rows, models).withColumn("band", F.least(F.floor(octaves), F.lit(BANDS)))
         sums = banded.groupBy("group", "band").agg(F.count("*").alias("n"), *(F.sum(m).alias(f"s{i}") for i, m in enumerate(moments)))
         sums = sums.select("group", "band", "n", F.array(*(f"s{i}" for i in range(len(moments)))).alias("sums"))
         models = sums.groupBy("group").applyInArrow(improve, _MODEL).checkpoint()
@@ -161,7 +169,10 @@ def judge_documents(
     counted = document_counts(docs, id_col, text_col, group_cols)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     group = F.to_json(F.struct(*group_cols))
-    rows = counted.select(F.col(id_col), *COUNTS, failed.alias("base_failed"), group.alias("group"), F.array(*_statistics()).alias("x")).checkpoint()
-    judged = rows.join(robust_estimates(rows.where("not base_failed").select("group", "x")), "group", "left")
+    part = F.monotonically_increasing_id() % PARTS
+    rows = counted.select(
+        F.col(id_col), *COUNTS, failed.alias("base_failed"), group.alias("group"), part.alias("part"), F.array(*_statistics()).alias("x")
+    ).checkpoint()
+    judged = _with_models(rows, robust_estimates(rows.where("not base_failed").select("group", "part", "x")), "left")
     distance = _distance(F.col("x"), F.col("model"))
     return judged.select(id_col, *COUNTS, "base_failed", distance.alias("distance")).withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= REJECT, F.lit(True)))
