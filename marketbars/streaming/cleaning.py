@@ -9,6 +9,10 @@ emitted once, in the batch where both it and its header are present, i.e.
 ``max(row batch, header batch)``, and written with its batch id so a replayed
 batch replaces its own output. The store is bucketed by file so each batch
 reads only the buckets of the files it touches.
+
+A text file may lack line 1: its header is then the lowest line it has, which
+is known only when no more lines can come. ``held_files`` reports such files,
+and ``release_held_files`` cleans them once the input is complete.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from marketbars.streaming import slabs
 
 BUCKET = "file_bucket"
 BUCKETS = 64
+#: Batch number of files cleaned after the end of the stream.
+RELEASED = -1
 
 RAW_SCHEMA = T.StructType(
     [
@@ -74,6 +80,45 @@ def _is_header() -> F.Column:
     )
 
 
+def _append_cleaned(rows: DataFrame, listing: DataFrame, routed: DataFrame, output: str, batch_id: int) -> None:
+    """Bind and type stored raw rows that hold their files' headers; write them as one batch of ``output``."""
+    lines = rows.where("kind = 'line'").select("file_id", F.col("row_no").alias("line_no"), "line")
+    cells = rows.where("kind = 'cells'").select("file_id", "sheet_no", "sheet_name", "row_no", "cells")
+    csv_files = routed.where(F.col("extension") == "csv").select("file_id", CURRENCY_PAIR)
+    books = routed.where(F.col("extension") == "xlsx").select("file_id", CURRENCY_PAIR)
+    csv_rows = bind_lines(lines, keep=(CURRENCY_PAIR,), files=csv_files)
+    book_rows = (
+        ingest_workbooks(listing, cells)
+        .join(books, "file_id")
+        .withColumnRenamed("row_no", "line_no")
+    )
+    slabs.append_batch(type_raw_rows(csv_rows.unionByName(book_rows)), output, batch_id, (CURRENCY_PAIR,))
+
+
+def held_files(spark: SparkSession, store: str) -> DataFrame:
+    """``file_id, first_line, n_lines`` of text files whose line 1 has not arrived."""
+    lines = spark.read.parquet(store).where("kind = 'line'")
+    files = lines.groupBy("file_id").agg(F.min("row_no").alias("first_line"), F.count("*").alias("n_lines"))
+    return files.where("first_line > 1")
+
+
+def release_held_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    store: str,
+    output: str,
+    instruments: Sequence[str] = DEFAULT_INSTRUMENTS,
+) -> None:
+    """Clean the text files that lack line 1, each bound by its lowest line.
+
+    Call it when the stream has stopped and no more rows will come. A repeated
+    call replaces what the last one wrote.
+    """
+    held = held_files(spark, store).select("file_id")
+    rows = spark.read.parquet(store).where("kind = 'line'").join(held, "file_id", "left_semi")
+    _append_cleaned(rows, listing, landable_files(listing, instruments), output, RELEASED)
+
+
 def start_clean_stream(
     raw_rows: DataFrame,
     listing: DataFrame,
@@ -98,35 +143,12 @@ def start_clean_stream(
         if not buckets:
             return
         stored = spark.read.parquet(store).where(F.col(BUCKET).isin(*buckets))
-        headers = stored.where(_is_header()).select(
-            "file_id", "kind", F.col(slabs.BATCH).alias("_header_batch")
-        )
+        headers = stored.where(_is_header()).groupBy("file_id", "kind").agg(F.min(slabs.BATCH).alias("_header_batch"))
         known = stored.join(headers, ["file_id", "kind"])
         due = F.greatest(F.col(slabs.BATCH), F.col("_header_batch")) == int(batch_id)
         emitting = known.where(due & ~_is_header()).select("file_id", "kind").distinct()
         for_binding = known.join(emitting, ["file_id", "kind"], "left_semi").where(due | _is_header())
-        lines = for_binding.where(F.col("kind") == "line").select(
-            "file_id", F.col("row_no").alias("line_no"), "line"
-        )
-        cells = for_binding.where(F.col("kind") == "cells").select(
-            "file_id", "sheet_no", "sheet_name", "row_no", "cells"
-        )
-        csv_files = routed.where(F.col("extension") == "csv").select("file_id", CURRENCY_PAIR)
-        books = routed.where(F.col("extension") == "xlsx").select("file_id", CURRENCY_PAIR)
-        csv_rows = bind_lines(lines.join(csv_files, "file_id"), keep=(CURRENCY_PAIR,))
-        book_rows = (
-            ingest_workbooks(listing, cells)
-            .join(books, "file_id")
-            .withColumnRenamed("row_no", "line_no")
-        )
-        cleaned = type_raw_rows(csv_rows.unionByName(book_rows))
-        (
-            cleaned.withColumn(slabs.BATCH, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(CURRENCY_PAIR, slabs.BATCH)
-            .parquet(output)
-        )
+        _append_cleaned(for_binding, listing, routed, output, batch_id)
 
     return slabs.start(raw_rows, handle, checkpoint, available_now, "clean_raw_rows")
 
