@@ -20,6 +20,8 @@ WINDOW = 96
 #: Bytes a window must save to count as evidence, and the most that one window counts for.
 LEAST_GAIN, MOST_GAIN = 3, 8
 ORDINARY_BYTES = 65536
+#: Characters of the word beginnings that are counted beside whole words.
+BEGINNINGS = (4, 12)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -74,10 +76,12 @@ class ToxicityModel:
 
 
 def toxic_words(texts: DataFrame, least_z: float = 6.0, least_ratio: float = 5.0, most: int = 4000) -> list[bytes]:
-    """Words that stand in clearly more surroundings in toxic than in ordinary texts, most telling first.
+    """Words and beginnings of words that stand in clearly more surroundings in toxic than in ordinary texts, most telling first.
 
     A word counts once for each different word before it, so many copies of
-    one text weigh no more than the text. ``texts`` has ``label`` and ``text``.
+    one text weigh no more than the text. Forms of one word count together by
+    their common beginning, and of entries that begin alike only the most
+    telling one is kept. ``texts`` has ``label`` and ``text``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +89,28 @@ def toxic_words(texts: DataFrame, least_z: float = 6.0, least_ratio: float = 5.0
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = words_of(text.encode())
                 pairs = list(set(zip([b"", *words], words, strict=False)))
-                columns = [pa.array([label] * len(pairs), pa.int32()), pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.binary())]
+                columns = [pa.array([label] * len(pairs), pa.int32()), pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1].decode() for p in pairs], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["label", "before", "word"])
 
-    pairs = texts.select("label", "text").mapInArrow(run, "label int, before binary, word binary").distinct()
-    counts = pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("plain")).persist()
-    toxic, plain = counts.agg(F.sum("toxic"), F.sum("plain")).first()
+    pairs = texts.select("label", "text").mapInArrow(run, "label int, before binary, word string").distinct()
+    words = pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("plain")).persist()
+    toxic, plain = words.agg(F.sum("toxic"), F.sum("plain")).first()
     if not toxic or not plain:
-        counts.unpersist()
+        words.unpersist()
         return []
+    shorter = F.transform(F.sequence(*map(F.lit, BEGINNINGS)), lambda n: F.substring(F.col("word"), F.lit(1), n))
+    entries = words.withColumn("word", F.explode(F.array_distinct(F.array_append(shorter, F.col("word")))))
+    counts = entries.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
     expected = (F.col("toxic") + F.col("plain")) * (toxic / (toxic + plain))
     z = (F.col("toxic") - expected) / F.sqrt(expected * (plain / (toxic + plain)))
     telling = counts.where((F.col("toxic") >= 4) & (z > least_z) & (F.col("toxic") * plain > least_ratio * toxic * (F.col("plain") + 0.5)))
-    rows = telling.orderBy(z.desc(), "word").limit(most).collect()
-    counts.unpersist()
-    return [bytes(r["word"]) for r in rows]
+    rows = telling.orderBy(z.desc(), F.length("word").desc(), "word").limit(most).collect()
+    words.unpersist()
+    kept: list[str] = []
+    for word in (r["word"] for r in rows):
+        if not any(word.startswith(k) or k.startswith(word) for k in kept):
+            kept.append(word)
+    return [k.encode() for k in kept]
 
 
 def ordinary_dictionary(texts: DataFrame, windows: int = 100_000) -> bytes:
