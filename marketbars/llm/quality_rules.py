@@ -20,9 +20,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = 5
 #: Words in a window that may repeat.
 REPEAT = 5
-#: Documents below which a group has no estimate, and the share of nearest ones that make it.
+#: Documents below which a group is judged by the estimate of a wider one, and the share of nearest ones that make an estimate.
 LEAST_GROUP, NEAREST = 100, 0.75
 STEPS = 5
+#: Name of the group of all documents.
+ALL = "{}"
 #: Parts that the rows of one group are dealt to, as one group may hold most rows.
 PARTS = 64
 #: Bands of squared distance, eight to a factor of two, from 2 ** -8.
@@ -123,12 +125,12 @@ def _with_models(rows: DataFrame, models: DataFrame, how: str = "inner") -> Data
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """``(group, model)`` from ``rows`` with ``group``, ``part`` (below ``PARTS``) and the array ``x``, for groups of at least ``LEAST_GROUP`` rows.
+    """``(group, model)`` from ``rows`` with ``group``, ``part`` (below ``PARTS``) and the array ``x``, for groups of at least ``LEAST_GROUP`` rows and for ``ALL``.
 
     Starts at the medians with spreads from the quartiles.
     """
     parts = [F.percentile_approx(F.get("x", F.lit(i)), [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(FEATURES)]
-    quartiles = rows.groupBy("group").agg(F.count("*").alias("n"), *parts).where(F.col("n") >= LEAST_GROUP)
+    quartiles = rows.groupBy("group").agg(F.count("*").alias("n"), *parts).where((F.col("n") >= LEAST_GROUP) | (F.col("group") == ALL))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,17 +164,23 @@ def judge_documents(
     A text fails the fixed rules with fewer than ten words, or if over a fifth
     of its words lie in repeated windows of five. The others are kept unless
     their squared distance from the documents of their groups exceeds
-    ``REJECT``. Null groups form a group of their own; groups of fewer than
-    ``LEAST_GROUP`` rows have no distance and reject nothing more. Texts that
-    fail take no part in the estimates.
+    ``REJECT``. Null groups form a group of their own. Where fewer than
+    ``LEAST_GROUP`` texts of a group pass, the last of ``group_cols`` is left
+    out, and so on up to all documents, so every text has a distance unless
+    none passes. Texts that fail take no part in the estimates.
     """
     counted = document_counts(docs, id_col, text_col, group_cols)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    group = F.to_json(F.struct(*group_cols))
+    groups = [F.to_json(F.struct(*group_cols[:n]), {"ignoreNullFields": "false"}) for n in range(len(group_cols), 0, -1)] + [F.lit(ALL)]
     part = F.monotonically_increasing_id() % PARTS
     rows = counted.select(
-        F.col(id_col), *COUNTS, failed.alias("base_failed"), group.alias("group"), part.alias("part"), F.array(*_statistics()).alias("x")
+        F.col(id_col), *COUNTS, failed.alias("base_failed"), F.array(*groups).alias("groups"), part.alias("part"), F.array(*_statistics()).alias("x")
     ).checkpoint()
-    judged = _with_models(rows, robust_estimates(rows.where("not base_failed").select("group", "part", "x")), "left")
+    models = robust_estimates(rows.where("not base_failed").select(F.explode("groups").alias("group"), "part", "x"))
+    judged = rows
+    for n in range(len(groups)):
+        grouped = judged.withColumn("group", F.get("groups", F.lit(n)))
+        judged = _with_models(grouped, models.withColumnRenamed("model", f"model{n}"), "left").drop("group")
+    judged = judged.withColumn("model", F.coalesce(*(f"model{n}" for n in range(len(groups)))))
     distance = _distance(F.col("x"), F.col("model"))
     return judged.select(id_col, *COUNTS, "base_failed", distance.alias("distance")).withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= REJECT, F.lit(True)))
