@@ -29,8 +29,10 @@ ALL = "{}"
 PARTS = 64
 #: Bands of squared distance, eight to a factor of two, from 2 ** -8.
 BANDS, PER_OCTAVE, LOWEST = 200, 8, 8
-#: Least standard deviation of each statistic, so that constant ones do not reject slight differences.
-FLOORS = (0.5, 0.5, 0.1, 0.1, 0.1)
+#: Least standard deviation of each statistic, so that constant ones do not reject slight differences. In a text of
+#: usual length, about 250 words, one symbol makes a root share of 0.03, and one repeated line or passage makes 0.2,
+#: twice its floor.
+FLOORS = (0.5, 0.5, 0.03, 0.1, 0.1)
 #: Squared distance beyond which one in a million normal vectors of five statistics lies, and their three-quarter quantile and median.
 REJECT, QUANTILE, MEDIAN = 37.33, 6.626, 4.351
 
