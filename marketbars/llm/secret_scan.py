@@ -9,7 +9,7 @@ KINDS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}",
-    "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}",
+    "random": r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}",
 }
 BASE_KINDS = ("assign", "access", "hex")
 #: Fewest characters of an assigned value.
@@ -64,8 +64,9 @@ def randomness(token: Column) -> Column:
 
     Three tests take part: chi-squared of the character counts (too uneven),
     runs of characters from the lower and upper half of the alphabet, and
-    correlation of neighbours. The smallest chance counts, adjusted for three
-    tests.
+    correlation of neighbours. A token without digits is also held against the
+    chance that its encoding gives none, which sorts out long words. The
+    smallest chance counts, adjusted for the number of tests.
     """
     plain = F.translate(token, "-_", "+/")
     alphabet = F.lit(ENCODINGS[-1][1])
@@ -89,7 +90,10 @@ def randomness(token: Column) -> Column:
         product = total(F.zip_with(before, following, lambda x, y: (x - mean) * (y - mean)))
         serial = product / F.sqrt((n - 1) * F.pow((k * k - 1) / 12, 2))
         chances = F.least(_normal_tail(uneven), 2 * _normal_tail(F.abs((runs - 1 - share) / spread)), 2 * _normal_tail(F.abs(serial)))
-        return 1 - F.pow(1 - F.least(chances, F.lit(1.0)), 3)
+        other = F.length(F.translate(letters, "0123456789", ""))
+        wordlike = ~text.rlike("[0-9]")
+        chances = F.when(wordlike, F.least(chances, F.pow(other / k, n))).otherwise(chances)
+        return 1 - F.pow(1 - F.least(chances, F.lit(1.0)), F.when(wordlike, 4).otherwise(3))
 
     return F.transform(F.array(F.struct(plain.alias("text"), alphabet.alias("letters"))), battery)[0]
 
@@ -137,8 +141,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
 
     ``order`` is the place of the kind in ``KINDS``; places are code points,
     the end exclusive. Assigned values, access keys and hexadecimal strings
-    are always listed. Other long tokens that mix letters and digits are
-    added if they look random and overlap none of those. Null texts count as
+    are always listed. Other long tokens with a letter are added if they look
+    random and overlap none of those. Null texts count as
     empty and have no secrets. A column named ``spans_col`` is replaced; all
     others stay.
     """
