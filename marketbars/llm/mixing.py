@@ -38,6 +38,11 @@ class DomainModel:
         return total / total.sum()
 
 
+def hashed_below(ids: Column, share: float) -> Column:
+    """Whether the hash of an id lies in the lowest ``share`` of all 64-bit hashes."""
+    return F.lit(True) if share >= 1 else F.xxhash64(ids) < F.lit(int(share * 2**64) - 2**63)
+
+
 def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> DomainModel:
     """Learn domains from at most about ``max_rows`` documents of ``labelled`` ``(id_col, domain)``.
 
@@ -47,7 +52,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4000, id_c
     """
     known = labelled.where(F.col(id_col).isNotNull() & F.col("domain").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("domain").cast("string").alias("domain"))
     share = min(1.0, max_rows / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * share))
+    known = known.where(hashed_below(F.col("id"), share))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
