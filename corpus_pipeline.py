@@ -26,9 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies. Rows that share its id stay, and so do rows without an id."""
-    copies = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near copies, also where rows share an id or have none."""
+    # kept, as the rows could be numbered differently when they are read again
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    copies = simhash.near_duplicates(keyed, id_col="key").where("key != component_id").select("key._row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
