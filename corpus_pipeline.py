@@ -15,8 +15,6 @@ from marketbars.llm import jobs, mixing, secret_scan, simhash, subwords, toxicit
 
 #: Chance from which a document counts as toxic.
 TOXIC = 0.7
-#: Language weights near those of a mostly English corpus, so that few documents repeat.
-WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, some repeated, so that languages reach their weights."""
-    return mixing.mix_documents(docs, docs.select("doc_id", F.col("lang").alias("domain")), WEIGHTS)
+    return mixing.mix_documents(docs, docs.select("doc_id", F.col("lang").alias("domain")), jobs.LANGUAGE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
