@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketbars.llm import embeddings, mixing, quality_classifier, quality_rules, secret_scan, simhash, subwords, toxicity
+from marketbars.llm import collocations, embeddings, fill_in_middle, mixing, packing, quality_classifier, quality_rules, secret_scan, simhash, subwords, toxicity
 
 #: Share of tokens that each language is to have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -83,3 +83,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether rules and comparison with its language and source keep it."""
     return quality_rules.judge_documents(read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(read(spark, data_dir, "documents"), packing.rank_file()))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most, compared with chance."""
+    return collocations.top_phrases(read(spark, data_dir, "documents"))
+
+
+def documents_with_moved_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document's fill-in-the-middle form and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
