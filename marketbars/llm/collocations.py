@@ -5,6 +5,8 @@ Single words are counted from the start. A longer phrase joins as soon as both
 phrases one word shorter inside it have been seen often enough, in the middle
 of a round if need be, and is counted for one full round from there. So lengths
 are counted together, and few phrases that turn out to be rare are counted at all.
+This search counts phrases by their hash. A last scan counts those that it
+found by their words, so two phrases with one hash do no harm.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from marketbars.plans.workspace import job_folder
 
-SHARDS = 4
+SHARDS = 3
 #: Bits that tell frequent phrases by their hash. Two phrases that share a bit only make a longer one join early.
 BITS = 1 << 25
 #: Words that a task counts before it hands over sums, and bytes of text that it splits at once.
@@ -30,7 +32,7 @@ CHUNK_WORDS, SPLIT_BYTES = 2_000_000, 4_000_000
 #: Stands between pieces of text; no UTF-8 text holds this byte.
 BORDER = b"\xff"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BORDER * 10)
-COUNTS = "grp string, phrase string, size int, hash long, n long"
+COUNTS = "hash long, n long"
 
 
 class _Words:
@@ -60,21 +62,25 @@ def _mixed(left: np.ndarray, last: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Occurrences of the phrases that count by ``now`` and did not yet count at the last visit to this shard.
+def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.ndarray | None, final: bool) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases whose shorter parts are frequent by ``now``.
 
-    ``before`` holds what was frequent then; at the first visit there is none.
+    While phrases are being searched, they are counted by hash, and those
+    already counted at the last visit to this shard are left out: ``before``
+    holds what was frequent then, None at the first visit. In the final count,
+    all that may be frequent are counted by their words.
     """
     ids = np.concatenate(words.parts)
     names = pa.array(list(words.numbers), pa.binary())
     word_hash = np.fromiter((xxh64_intdigest(w, len(group)) for w in words.numbers), np.uint64, len(words.numbers))
     word_hash ^= np.uint64(xxh64_intdigest(group.encode()))
 
-    def batch(starts: np.ndarray, size: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        parts = [names.take(pa.array(ids[starts + i])) for i in range(size)]
-        phrases = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-        columns = [pa.array([group] * len(starts), pa.string()), phrases, pa.array(np.full(len(starts), size, np.int32)), pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "hash", "n"])
+    def rows(starts: np.ndarray, size: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        if not final:
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+        phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids[starts + i])) for i in range(size)), b" ").cast(pa.string())
+        columns = [pa.array([group] * len(starts), pa.string()), phrases, pa.array(np.full(len(starts), size, np.int32)), pa.array(counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "n"])
 
     at, hashes = ids, word_hash  # the phrase that starts at each place, -1 for none
     usable, counted = _known(now, hashes), np.full(len(hashes), before is not None)
@@ -83,31 +89,38 @@ def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.
         first = np.zeros(len(names), np.int64)
         first[ids] = np.arange(len(ids))
         counts = np.bincount(ids, minlength=len(names))
-        yield batch(first[1:], 1, hashes[1:], counts[1:])
-        total = [pa.array([v], t) for v, t in ((group, pa.string()), ("", pa.string()), (0, pa.int32()), (0, pa.int64()), (int(counts[1:].sum()), pa.int64()))]
-        yield pa.RecordBatch.from_arrays(total, ["grp", "phrase", "size", "hash", "n"])
+        told = np.flatnonzero(usable) if final else np.arange(1, len(names))
+        yield rows(first[told], 1, hashes[told], counts[told])
+        if final:
+            total = [pa.array([v], t) for v, t in ((group, pa.string()), ("", pa.string()), (0, pa.int32()), (int(counts[1:].sum()), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(total, ["grp", "phrase", "size", "n"])
     for size in range(2, longest + 1):
         good = (at >= 0) & usable[at]
         starts = np.flatnonzero(good[:-1] & good[1:])
+        found = _known(now, _mixed(hashes[at[starts]], word_hash[ids[starts + size - 1]]))
+        if before is not None:
+            old = counted & _known(before, hashes)
+            found |= ~(old[at[starts]] & old[at[starts + 1]])
+        if final or before is not None:
+            starts = starts[found]
         if not len(starts):
             return
         codes, pairs = pd.factorize(at[starts].astype(np.int64) << 32 | at[starts + 1])
         left, right = pairs >> 32, pairs & 0xFFFFFFFF
         place = np.empty(len(pairs), np.int64)
         place[codes] = starts
-        old = counted & _known(before, hashes) if before is not None else counted
-        counted = old[left] & old[right]
+        counted = old[left] & old[right] if before is not None else np.zeros(len(pairs), bool)
         hashes = _mixed(hashes[left], word_hash[ids[place + size - 1]])
         new = np.flatnonzero(~counted)
         if len(new):
-            yield batch(place[new], size, hashes[new], np.bincount(codes, minlength=len(pairs))[new])
+            yield rows(place[new], size, hashes[new], np.bincount(codes, minlength=len(pairs))[new])
         at = np.full(len(at), -1, np.int32)
         at[starts] = codes
         usable = _known(now, hashes)
 
 
-def _scan(texts: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Partial counts of one shard; see ``_count``."""
+def _scan(texts: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None = None, final: bool = False) -> DataFrame:
+    """Partial counts of some texts; see ``_count``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: defaultdict[str, _Words] = defaultdict(_Words)
@@ -128,23 +141,23 @@ def _scan(texts: DataFrame, longest: int, now: np.ndarray, before: np.ndarray |
                     size, held = size + split(), 0
                 if size >= CHUNK_WORDS:
                     for name, words in groups.items():
-                        yield from _count(name, words, longest, now, before)
+                        yield from _count(name, words, longest, now, before, final)
                     groups.clear()
                     size = 0
         split()
         for name, words in groups.items():
-            yield from _count(name, words, longest, now, before)
+            yield from _count(name, words, longest, now, before, final)
 
-    return texts.select("grp", "text").mapInArrow(run, COUNTS)
+    return texts.select("grp", "text").mapInArrow(run, "grp string, phrase string, size int, n long" if final else COUNTS)
 
 
 def _frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashes counted at least ``least`` times so far; its size doesn't depend on their number."""
-    often = counts.where("size > 0").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    """A bitmap of the hashes counted at least ``least`` times; its size doesn't depend on their number."""
+    often = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.pmod("hash", F.lit(BITS)) + 1
     found = often.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(BITS // 8, np.uint8)
-    for row in found.toLocalIterator():
+    for row in found.collect():
         start = (row["bucket"] - 1) * len(row["bits"])
         bitmap[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     return bitmap
@@ -166,9 +179,11 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, group_col
         before = known[step - SHARDS] if step >= SHARDS else None
         if before is not None and np.array_equal(known[step], before):
             break  # all phrases have been counted for a full round
-        _scan(texts.where(F.col("shard") == step % SHARDS), longest, known[step], before).write.parquet(f"{folder}/counts/step={step}")
-        known.append(_frequent_bits(spark.read.schema(COUNTS).parquet(f"{folder}/counts"), least))
-    found = spark.read.schema(COUNTS).parquet(f"{folder}/counts").groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
+        _scan(texts.where(F.col("shard") == step % SHARDS), longest, known[step], before).write.parquet(f"{folder}/counts/{step}")
+        # a phrase is counted in as many steps in a row as there are shards, so older counts can't change
+        recent = [f"{folder}/counts/{s}" for s in range(max(0, step - SHARDS + 1), step + 1)]
+        known.append(known[step] | _frequent_bits(spark.read.schema(COUNTS).parquet(*recent), least))
+    found = _scan(texts, longest, known[-1], final=True).groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
     return found.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
 
 
