@@ -25,29 +25,25 @@ from xxhash import xxh64_intdigest
 from marketbars.plans.workspace import job_folder
 
 SHARDS = 3
-#: Bits that tell frequent phrases by their hash. Two phrases that share a bit only make a longer one join early.
-BITS = 1 << 25
-#: Words that a task counts before it hands over sums, and bytes of text that it splits at once.
-CHUNK_WORDS, SPLIT_BYTES = 2_000_000, 4_000_000
+#: Bits that tell frequent phrases by their hash, in rows of ROW. Two phrases that share a bit only make a longer one join early.
+BITS, ROW = 1 << 25, 1 << 15
+#: Bytes of text that a task counts before it hands over sums.
+CHUNK_BYTES = 16_000_000
+#: Bytes of text for which the hashes of a row of bits are compared in one group.
+GROUP_BYTES = 1 << 36
 #: Stands between pieces of text; no UTF-8 text holds this byte.
 BORDER = b"\xff"
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BORDER * 10)
-COUNTS = "hash long, n long"
+_LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BORDER * 10)
 
 
-class _Words:
-    """Words of one group as numbers, in the order of the text; 0 is the border between pieces."""
-
-    def __init__(self):
-        self.numbers: defaultdict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.numbers[BORDER] = 0
-        self.parts: list[np.ndarray] = []
-
-    def add(self, texts: list[bytes]) -> int:
-        words = b"\n".join([*texts, b""]).translate(_LOWER).replace(BORDER, b" " + BORDER + b" ").split()
-        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
-        return len(words)
+def _words(texts: list[bytes]) -> pa.DictionaryArray:
+    """All words in their order; a word that holds just the border stands between pieces."""
+    data = np.frombuffer(b"\n".join([*texts, b""]).translate(_LETTERS), np.uint8)
+    space, border = data == 32, data == BORDER[0]
+    starts = ~space & (border | np.append(True, (space | border)[:-1]))
+    kept = data[~space]
+    offsets = np.append(np.flatnonzero(starts[~space]), len(kept)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(kept)]).dictionary_encode()
 
 
 def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -62,7 +58,25 @@ def _mixed(left: np.ndarray, last: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.ndarray | None, final: bool) -> Iterator[pa.RecordBatch]:
+def _packed(hashes: np.ndarray, counts: np.ndarray, least: int, parts: int) -> pa.RecordBatch:
+    """Hashes as one row ``(bits, part, hashes)`` for each row of bits and part, in four bytes each.
+
+    A hash stands there as often as it was counted, up to ``least`` times, as
+    more can't change whether its phrase is frequent.
+    """
+    place, rest = hashes & np.uint64(BITS - 1), hashes >> np.uint64(47)
+    group = place // np.uint64(ROW) * np.uint64(parts) + rest % np.uint64(parts)
+    keys = np.sort(np.repeat(group << np.uint64(32) | place % np.uint64(ROW) << np.uint64(17) | rest, np.minimum(counts, least)))
+    group = (keys >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(keys) else np.empty(0, np.int64)
+    offsets = (np.append(first, len(keys)) * 4).astype(np.int32)
+    packed = pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(keys.astype("<u4"))])
+    return pa.RecordBatch.from_arrays([pa.array(group[first] // parts), pa.array(group[first] % parts), packed], ["bits", "part", "hashes"])
+
+
+def _count(
+    group: str, texts: list[bytes], least: int, longest: int, parts: int, now: np.ndarray, before: np.ndarray | None, final: bool
+) -> Iterator[pa.RecordBatch]:
     """Occurrences of the phrases whose shorter parts are frequent by ``now``.
 
     While phrases are being searched, they are counted by hash, and those
@@ -70,39 +84,40 @@ def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.
     holds what was frequent then, None at the first visit. In the final count,
     all that may be frequent are counted by their words.
     """
-    ids = np.concatenate(words.parts)
-    names = pa.array(list(words.numbers), pa.binary())
-    word_hash = np.fromiter((xxh64_intdigest(w, len(group)) for w in words.numbers), np.uint64, len(words.numbers))
+    words = _words(texts)
+    ids, names = words.indices.to_numpy(), words.dictionary
+    border = names.index(BORDER).as_py()
+    word_hash = np.fromiter((xxh64_intdigest(w, len(group)) for w in names.to_pylist()), np.uint64, len(names))
     word_hash ^= np.uint64(xxh64_intdigest(group.encode()))
 
     def rows(starts: np.ndarray, size: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         if not final:
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+            return _packed(hashes, counts, least, parts)
         phrases = pc.binary_join_element_wise(*(names.take(pa.array(ids[starts + i])) for i in range(size)), b" ").cast(pa.string())
         columns = [pa.array([group] * len(starts), pa.string()), phrases, pa.array(np.full(len(starts), size, np.int32)), pa.array(counts.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "size", "n"])
 
     at, hashes = ids, word_hash  # the phrase that starts at each place, -1 for none
     usable, counted = _known(now, hashes), np.full(len(hashes), before is not None)
-    usable[0] = False
+    usable[border] = False
     if before is None:
-        first = np.zeros(len(names), np.int64)
+        first = np.empty(len(names), np.int64)
         first[ids] = np.arange(len(ids))
         counts = np.bincount(ids, minlength=len(names))
-        told = np.flatnonzero(usable) if final else np.arange(1, len(names))
+        counts[border] = 0
+        told = np.flatnonzero(usable if final else counts)
         yield rows(first[told], 1, hashes[told], counts[told])
         if final:
-            total = [pa.array([v], t) for v, t in ((group, pa.string()), ("", pa.string()), (0, pa.int32()), (int(counts[1:].sum()), pa.int64()))]
+            total = [pa.array([v], t) for v, t in ((group, pa.string()), ("", pa.string()), (0, pa.int32()), (int(counts.sum()), pa.int64()))]
             yield pa.RecordBatch.from_arrays(total, ["grp", "phrase", "size", "n"])
     for size in range(2, longest + 1):
         good = (at >= 0) & usable[at]
         starts = np.flatnonzero(good[:-1] & good[1:])
-        found = _known(now, _mixed(hashes[at[starts]], word_hash[ids[starts + size - 1]]))
         if before is not None:
             old = counted & _known(before, hashes)
-            found |= ~(old[at[starts]] & old[at[starts + 1]])
-        if final or before is not None:
-            starts = starts[found]
+        if final or before is not None:  # the others neither count now nor lead to longer phrases
+            found = _known(now, _mixed(hashes[at[starts]], word_hash[ids[starts + size - 1]]))
+            starts = starts[found if final else found | ~(old[at[starts]] & old[at[starts + 1]])]
         if not len(starts):
             return
         codes, pairs = pd.factorize(at[starts].astype(np.int64) << 32 | at[starts + 1])
@@ -119,48 +134,41 @@ def _count(group: str, words: _Words, longest: int, now: np.ndarray, before: np.
         usable = _known(now, hashes)
 
 
-def _scan(texts: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None = None, final: bool = False) -> DataFrame:
+def _scan(texts: DataFrame, schema: str, **how) -> DataFrame:
     """Partial counts of some texts; see ``_count``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: defaultdict[str, _Words] = defaultdict(_Words)
         waiting: defaultdict[str, list[bytes]] = defaultdict(list)
-        held = size = 0
-
-        def split() -> int:
-            found = sum(groups[g].add(t) for g, t in waiting.items())
-            waiting.clear()
-            return found
-
+        held = 0
         for batch in batches:
-            for group, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_buffer().to_pybytes()
+            for group, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 waiting[group].append(text)
                 held += len(text)
-                if held >= SPLIT_BYTES:
-                    size, held = size + split(), 0
-                if size >= CHUNK_WORDS:
-                    for name, words in groups.items():
-                        yield from _count(name, words, longest, now, before, final)
-                    groups.clear()
-                    size = 0
-        split()
-        for name, words in groups.items():
-            yield from _count(name, words, longest, now, before, final)
+                if held >= CHUNK_BYTES:
+                    for name, found in waiting.items():
+                        yield from _count(name, found, **how)
+                    waiting.clear()
+                    held = 0
+        for name, found in waiting.items():
+            yield from _count(name, found, **how)
 
-    return texts.select("grp", "text").mapInArrow(run, "grp string, phrase string, size int, n long" if final else COUNTS)
+    return texts.select("grp", "text").mapInArrow(run, schema)
 
 
 def _frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
     """A bitmap of the hashes counted at least ``least`` times; its size doesn't depend on their number."""
-    often = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.pmod("hash", F.lit(BITS)) + 1
-    found = often.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bitmap = np.zeros(BITS // 8, np.uint8)
+
+    def often(table: pa.Table) -> pa.Table:
+        keys = np.sort(np.concatenate([np.frombuffer(h, "<u4") for h in table["hashes"].to_pylist()]))
+        later, bits = keys[least - 1 :], np.zeros(ROW, bool)
+        bits[later[later == keys[: len(later)]] >> 17] = True
+        return pa.table({"bits": table["bits"][:1], "found": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    found = counts.groupBy("bits", "part").applyInArrow(often, "bits long, found binary").groupBy("bits").agg(F.bitmap_or_agg("found").alias("found"))
+    bitmap = np.zeros((BITS // ROW, ROW // 8), np.uint8)
     for row in found.collect():
-        start = (row["bucket"] - 1) * len(row["bits"])
-        bitmap[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+        bitmap[row["bits"]] = np.frombuffer(row["found"], np.uint8)
+    return bitmap.reshape(-1)
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, group_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -174,16 +182,19 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, group_col
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     rows.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("grp string, text binary, shard long").parquet(f"{folder}/texts")
+    how = {"least": least, "longest": longest, "parts": 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_BYTES}
     known = [np.zeros(BITS // 8, np.uint8)]  # what is frequent before each step
     for step in count():
         before = known[step - SHARDS] if step >= SHARDS else None
         if before is not None and np.array_equal(known[step], before):
             break  # all phrases have been counted for a full round
-        _scan(texts.where(F.col("shard") == step % SHARDS), longest, known[step], before).write.parquet(f"{folder}/counts/{step}")
+        shard = texts.where(F.col("shard") == step % SHARDS)
+        _scan(shard, "bits long, part long, hashes binary", **how, now=known[step], before=before, final=False).write.parquet(f"{folder}/counts/{step}")
         # a phrase is counted in as many steps in a row as there are shards, so older counts can't change
         recent = [f"{folder}/counts/{s}" for s in range(max(0, step - SHARDS + 1), step + 1)]
-        known.append(known[step] | _frequent_bits(spark.read.schema(COUNTS).parquet(*recent), least))
-    found = _scan(texts, longest, known[-1], final=True).groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
+        known.append(known[step] | _frequent_bits(spark.read.parquet(*recent), least))
+    found = _scan(texts, "grp string, phrase string, size int, n long", **how, now=known[-1], before=None, final=True)
+    found = found.groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
     return found.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
 
 

@@ -154,8 +154,8 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, least, most):
     words = ["New", "york", "the", "of", "city", "é", "a.b", "x,", "!", "end\n", "big", "\t", "rare"]
     rows = [(" ".join(draw.choices(words, range(len(words), 0, -1), k=draw.randrange(40))), draw.choice(["en", "en", "de", None])) for _ in range(300)]
     rows += [("one fixed phrase of six words", "en")] * 25 + [(None, "en"), ("", "fr"), ("new york " * 200, "en")]
-    monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
-    monkeypatch.setattr(collocations, "SPLIT_BYTES", 700)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "GROUP_BYTES", 9000)
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
     found = collocations.top_phrases(docs, least=least, most=most)
     assert {tuple(r) for r in found.collect()} == plain_phrases(rows, least, most)
