@@ -2,11 +2,12 @@
 
 The corpus is dealt into shards that are scanned in turn, round after round.
 Single words are counted from the start. A longer phrase joins as soon as both
-phrases one word shorter inside it have been seen often enough, in the middle
-of a round if need be, and is counted for one full round from there. So lengths
-are counted together, and few phrases that turn out to be rare are counted at all.
-This search counts phrases by their hash. A last scan counts those that it
-found by their words, so two phrases with one hash do no harm.
+phrases one word shorter inside it have reached a shard's share of the
+threshold, in the middle of a round if need be, and is counted for one full
+round from there. So lengths are counted together, and few phrases that turn
+out to be rare are counted at all. This search counts phrases by their hash. A
+last scan counts those that it found by their words over all shards, so neither
+two phrases with one hash nor an uneven spread over shards changes the result.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def _packed(hashes: np.ndarray, counts: np.ndarray, least: int, parts: int) -> p
     """Hashes as one row ``(bits, part, hashes)`` for each row of bits and part, in four bytes each.
 
     A hash stands there as often as it was counted, up to ``least`` times, as
-    more can't change whether its phrase is frequent.
+    more can't change whether its phrase goes on.
     """
     place, rest = hashes & np.uint64(BITS - 1), hashes >> np.uint64(47)
     group = place // np.uint64(ROW) * np.uint64(parts) + rest % np.uint64(parts)
@@ -182,17 +183,16 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, group_col
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     rows.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("grp string, text binary, shard long").parquet(f"{folder}/texts")
-    how = {"least": least, "longest": longest, "parts": 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_BYTES}
+    # a phrase that reaches the threshold over all shards reaches its share of it in one of them
+    how = {"least": -(-least // SHARDS), "longest": longest, "parts": 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_BYTES}
     known = [np.zeros(BITS // 8, np.uint8)]  # what is frequent before each step
     for step in count():
         before = known[step - SHARDS] if step >= SHARDS else None
         if before is not None and np.array_equal(known[step], before):
             break  # all phrases have been counted for a full round
         shard = texts.where(F.col("shard") == step % SHARDS)
-        _scan(shard, "bits long, part long, hashes binary", **how, now=known[step], before=before, final=False).write.parquet(f"{folder}/counts/{step}")
-        # a phrase is counted in as many steps in a row as there are shards, so older counts can't change
-        recent = [f"{folder}/counts/{s}" for s in range(max(0, step - SHARDS + 1), step + 1)]
-        known.append(known[step] | _frequent_bits(spark.read.parquet(*recent), least))
+        counts = _scan(shard, "bits long, part long, hashes binary", **how, now=known[step], before=before, final=False)
+        known.append(known[step] | _frequent_bits(counts, how["least"]))
     found = _scan(texts, "grp string, phrase string, size int, n long", **how, now=known[-1], before=None, final=True)
     found = found.groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
     return found.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
