@@ -7,20 +7,21 @@ folder and reads it again, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketbars.llm import jobs, mixing, secret_scan, simhash, subwords, toxicity
 
-#: Chance from which a document counts as toxic.
-TOXIC = 0.7
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not toxic. Rows whose id repeats or is null are judged one by one."""
+    """Documents below the chance that best parts toxic from other calibration texts. Rows whose id repeats or is null are judged one by one."""
     model = toxicity.fit_toxicity(docs, jobs.read(spark, sf_dir, "labels"))
-    return docs.where(toxicity.toxic_chance(F.col("text"), model) < TOXIC)
+    log.info("toxic texts found in calibration: %.3f, other texts spared: %.3f", model.found, model.spared)
+    return docs.where(toxicity.toxic_chance(F.col("text"), model) < model.cut)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

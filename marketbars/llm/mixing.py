@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,6 +11,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from marketbars.llm.training import hashed_below
+
+log = logging.getLogger(__name__)
+
 #: Bytes of text that are given to domains together.
 WINDOW = 256
 PAIRS = 1 << 16
@@ -38,11 +43,6 @@ class DomainModel:
         return total / total.sum()
 
 
-def hashed_below(ids: Column, share: float) -> Column:
-    """Whether the hash of an id lies in the lowest ``share`` of all 64-bit hashes."""
-    return F.lit(True) if share >= 1 else F.xxhash64(ids) < F.lit(int(share * 2**64) - 2**63)
-
-
 def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> DomainModel:
     """Learn domains from at most about ``max_rows`` documents of ``labelled`` ``(id_col, domain)``.
 
@@ -133,6 +133,8 @@ def fit_mixture(
     while len(steps) < most_steps and np.abs(now - weights * total).max() > tolerance * total:
         steps.append(tuple(((now - weights * total) / np.maximum(held, 1e-9)).tolist()))
         now = totals(Mixture(tuple(steps), least).rate(F.col("shares")))
+    if (miss := np.abs(now - weights * total).max() / total) > tolerance:
+        log.warning("after %d steps a domain still misses its weight by %.4f of all tokens", most_steps, miss)
     return Mixture(tuple(steps), least)
 
 
@@ -165,6 +167,6 @@ def mix_documents(
     model = fit_domains(docs, labelled, id_col=id_col, text_col=text_col)
     measured = docs.select(membership(F.col(text_col), model).alias("m")).select("m.*").checkpoint()
     mixture = fit_mixture(measured, model.domains, targets, keep_all=True)
-    rated = docs.withColumn("_m", membership(F.col(text_col), model))
-    repeats = F.array_repeat(F.lit(0), copies(mixture.rate(F.col("_m.shares")), F.col(id_col)))
-    return rated.withColumn("_copy", F.explode(repeats)).drop("_m", "_copy")
+    rated = docs.select(F.struct("*").alias("row"), membership(F.col(text_col), model).alias("m"))
+    repeats = F.array_repeat(F.lit(0), copies(mixture.rate(F.col("m.shares")), F.col("row")[id_col]))
+    return rated.select("row", F.explode(repeats)).select("row.*")

@@ -73,12 +73,17 @@ def randomness(token: Column) -> Column:
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(plain.rlike(pattern), letters).otherwise(alphabet)
 
+    def count(done: Column, code: Column) -> Column:
+        seen = F.when(code == done["code"], done["seen"] + 1).otherwise(1.0)
+        return F.struct(code.alias("code"), seen.alias("seen"), (done["squares"] + 2 * seen - 1).alias("squares"))
+
     def battery(given: Column) -> Column:
         text, letters = given["text"], given["letters"]
         n, k = F.length(text).cast("double"), F.length(letters).cast("double")
         codes = F.transform(F.split(text, ""), lambda c: F.instr(letters, c).cast("double"))
+        none = F.struct(*(F.lit(0.0).alias(name) for name in ("code", "seen", "squares")))
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-        squares = total(F.transform(F.split(text, ""), lambda c: n - F.length(F.replace(text, c, F.lit("")))))
+        squares = F.aggregate(F.array_sort(codes), none, count, lambda done: done["squares"])  # of how often each character occurs
         uneven = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         following = F.slice(codes, F.lit(2), F.size(codes) - 1)
         before = F.slice(codes, F.lit(1), F.size(codes) - 1)
@@ -98,16 +103,16 @@ def randomness(token: Column) -> Column:
     return F.transform(F.array(F.struct(plain.alias("text"), alphabet.alias("letters"))), battery)[0]
 
 
-def _with_candidates(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with the long mixed tokens of a text: place, length band and chance under randomness."""
-    placed = docs.withColumn("_tokens", _spans(text, "random"))
+def _with_candidates(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``tokens``, the long mixed tokens of ``text``: place, length band and chance under randomness."""
+    text, placed = F.col("text"), texts.withColumn("tokens", _spans(F.col("text"), "random"))
 
     def judge(span: Column) -> Column:
         length = span["end"] - span["start"]
         band = F.least(F.floor(2 * F.log2(length / 20.0)), F.lit(BANDS - 1)).cast("int")
         return F.struct(span.alias("span"), band.alias("band"), randomness(F.substring(text, span["start"] + 1, length)).alias("chance"))
 
-    return placed.withColumn("_tokens", F.transform("_tokens", judge))
+    return placed.withColumn("tokens", F.transform("tokens", judge))
 
 
 def length_cutoffs(docs: DataFrame, text_col: str = "text", false_share: float = 0.1) -> list[float]:
@@ -119,7 +124,7 @@ def length_cutoffs(docs: DataFrame, text_col: str = "text", false_share: float =
     in excess of that. All documents are counted; the driver sees at most
     ``BANDS * BINS`` counts.
     """
-    found = _with_candidates(docs.select(F.coalesce(text_col, F.lit("")).alias("t")), F.col("t")).select(F.explode("_tokens").alias("x"))
+    found = _with_candidates(docs.select(F.coalesce(text_col, F.lit("")).alias("text"))).select(F.explode("tokens").alias("x"))
     bins = F.least(F.floor(F.col("x.chance") * BINS), F.lit(BINS - 1)).alias("bin")
     counts = [[0] * BINS for _ in range(BANDS)]
     for row in found.groupBy("x.band", bins).count().collect():
@@ -147,14 +152,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     others stay.
     """
     cutoffs = F.array(*map(F.lit, length_cutoffs(docs, text_col, false_share)))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    base = docs.withColumn("_base", F.concat(*(_spans(text, kind) for kind in BASE_KINDS)))
-    judged = _with_candidates(base, text)
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    judged = _with_candidates(texts.withColumn("base", F.concat(*(_spans(F.col("text"), kind) for kind in BASE_KINDS))))
     secret = F.filter(
-        "_tokens",
-        lambda x: (x["chance"] >= F.get(cutoffs, x["band"])) & ~F.exists("_base", lambda b: (b["start"] < x["span"]["end"]) & (x["span"]["start"] < b["end"])),
+        "tokens",
+        lambda x: (x["chance"] >= F.get(cutoffs, x["band"])) & ~F.exists("base", lambda b: (b["start"] < x["span"]["end"]) & (x["span"]["start"] < b["end"])),
     )
-    return judged.withColumn(spans_col, F.array_sort(F.concat("_base", F.transform(secret, lambda x: x["span"])))).drop("_base", "_tokens")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != spans_col]
+    found = judged.select("row", F.array_sort(F.concat("base", F.transform(secret, lambda x: x["span"]))).alias("found"))
+    return found.select(*others, F.col("found").alias(spans_col))
 
 
 def redact(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from marketbars.llm.training import fit_logistic, labelled_sample, logistic, score_texts
 
-#: Bytes after which a window ends at the next space.
+#: Bytes after which a window ends at the next space, or after as many again if there is none.
 WINDOW = 96
 #: Bytes a window must save to count as evidence, and the most that one window counts for.
 LEAST_GAIN, MOST_GAIN = 3, 8
@@ -33,8 +33,8 @@ def windows_of(text: bytes) -> list[bytes]:
     line = b" " + b" ".join(words_of(text)) + b" "
     cuts, start, last = [], 0, len(line) - 1
     while start < last:
-        end = line.find(b" ", start + WINDOW)
-        end = last if end < 0 else end
+        end = line.find(b" ", start + WINDOW, start + 2 * WINDOW)
+        end = min(last, start + 2 * WINDOW) if end < 0 else end
         cuts.append(line[start : end + 1])
         start = end
     return cuts or [b" "]
@@ -54,11 +54,20 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries of ordinary and toxic text, and the calibration of what windows save."""
+    """Dictionaries of ordinary and toxic text, and the calibration of what windows save.
+
+    ``cut`` is the chance from which a text is best called toxic, and ``found``
+    and ``spared`` the shares of toxic and of other calibration texts on its
+    right side. Texts longer than the longest of these count as that long.
+    """
 
     ordinary: bytes
     toxic: bytes
     calibration: np.ndarray
+    cut: float = 1.0
+    found: float = 0.0
+    spared: float = 1.0
+    longest: float = math.inf
 
     def features(self, text: bytes) -> list[float]:
         """Largest and mean saving of the windows, share that saves enough, evidence for the length, length."""
@@ -72,6 +81,7 @@ class ToxicityModel:
         if not self.toxic:
             return np.full(len(texts), logistic(self.calibration[-1]))
         rows = np.array([self.features(t) for t in texts], float).reshape(len(texts), 5)
+        rows[:, -1] = np.minimum(rows[:, -1], self.longest)
         return logistic(np.c_[rows, np.ones(len(rows))] @ self.calibration)
 
 
@@ -139,7 +149,7 @@ def fit_toxicity(
 
     Two thirds of them make the dictionaries, the rest calibrates the scores.
     If nothing sets toxic texts apart, or one class is missing, every text
-    gets the share of toxic rows as its score.
+    gets the share of toxic rows as its score, and none reaches the cut.
     """
     sample = labelled_sample(docs, labels, label, max_rows, id_col, text_col).withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(3))).persist()
     build = sample.where("part > 0")
@@ -159,7 +169,21 @@ def fit_toxicity(
     if not toxic or len(set(truth)) < 2:
         share = (truth.sum() + 0.5) / (len(truth) + 1)
         return ToxicityModel(b"", b"", np.array([0.0] * 5 + [math.log(share / (1 - share))]))
-    return ToxicityModel(ordinary, toxic, _calibrate(np.array(table["features"].to_pylist()), truth))
+    rows = np.array(table["features"].to_pylist())
+    weights = _calibrate(rows, truth)
+    return ToxicityModel(ordinary, toxic, weights, *best_cut(logistic(np.c_[rows, np.ones(len(rows))] @ weights), truth), rows[:, -1].max())
+
+
+def best_cut(scores: np.ndarray, truth: np.ndarray) -> tuple[float, float, float]:
+    """The cut with the greatest sum of two shares, and these: toxic texts at or above it, and others below it.
+
+    It lies half way between two scores.
+    """
+    cuts = np.unique(scores)
+    found = 1 - np.searchsorted(np.sort(scores[truth == 1]), cuts) / max(truth.sum(), 1)
+    spared = np.searchsorted(np.sort(scores[truth == 0]), cuts) / max((truth == 0).sum(), 1)
+    best = int(np.argmax(found + spared))
+    return float(cuts[max(best - 1, 0) : best + 1].mean()), float(found[best]), float(spared[best])
 
 
 def _calibrate(rows: np.ndarray, truth: np.ndarray) -> np.ndarray:

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-_SHARES = 1 << 20
+def hashed_below(ids: Column, share: float) -> Column:
+    """Whether the hash of an id lies in the lowest ``share`` of all 64-bit hashes."""
+    return F.lit(True) if share >= 1 else F.xxhash64(ids) < F.lit(int(share * 2**64) - 2**63)
 
 
 def labelled_sample(
@@ -28,7 +30,7 @@ def labelled_sample(
     )
     total = known.count()
     if total > max_rows:
-        known = known.where(F.pmod(F.xxhash64("id"), F.lit(_SHARES)) < int(_SHARES * max_rows / total))
+        known = known.where(hashed_below(F.col("id"), max_rows / total))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return rows.join(F.broadcast(known), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
 

@@ -27,3 +27,17 @@ def test_mixed_languages_reach_the_weights_of_the_language_mixture(spark):
     counts = {r.lang: r["count"] for r in mixed.groupBy("lang").count().collect()}
     for lang, weight in jobs.LANGUAGE_WEIGHTS.items():
         assert counts[lang] / sum(counts.values()) == pytest.approx(weight, abs=0.02)
+
+
+def test_toxic_documents_go_and_others_stay(spark, scratch_dir):
+    """The telling words are made up, as are all texts."""
+    random = np.random.default_rng(5)
+    plain, toxic = ([f"{start}{i}ing" for i in range(60)] for start in ("ordinary", "abominable"))
+    rows = [(i, " ".join([*random.choice(plain, 30 + i % 7), *random.choice(plain if i % 5 else toxic, 8)])) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows if i < 1000], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    odd = spark.createDataFrame([(None, None), (None, ""), (-1, "ordinary1ing " * 20_000)], docs.schema)
+    left = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs.union(odd), str(scratch_dir)).collect()}
+    assert left >= {None, -1}
+    assert sum(i in left for i, _ in rows if i % 5) >= 0.97 * 1200 and sum(i in left for i, _ in rows if i % 5 == 0) <= 0.05 * 300
