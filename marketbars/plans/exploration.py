@@ -16,7 +16,7 @@ from marketbars.ml.ohlcv_stage import OHLCVTransformer
 from marketbars.operators import indicators, screens
 from marketbars.plans import gold
 from marketbars.schema import BAR_SCHEMA, CURRENCY_PAIR, TIME
-from marketbars.sources.parquet import new_run, scan_partitioned, write_partitioned
+from marketbars.sources.parquet import replace_target, scan_partitioned, write_partitioned
 
 REPORT_COLUMNS = ("section", "rank", CURRENCY_PAIR, TIME, "value")
 
@@ -30,17 +30,18 @@ def exploration_run(spark: SparkSession, minutes: DataFrame, root: str) -> DataF
     features = indicators.add_indicators(hourly, (3,), unique_rows=True)
     write_partitioned(features, f"{root}/analysis/hourly_features_3day")
     swings = screens.top_swings(hourly, 20)
-    swings.write.parquet(swings_run := new_run(f"{root}/analysis/top_hourly_swings"))
+    swings_target, ranking_target = f"{root}/analysis/top_hourly_swings", f"{root}/analysis/daily_open_close_ranking"
+    replace_target(spark, swings_target, swings.write.parquet)
     ranking = screens.rank_open_close(daily)
-    ranking.write.parquet(ranking_run := new_run(f"{root}/analysis/daily_open_close_ranking"))
-    swing_rows = spark.read.parquet(swings_run).select(
+    replace_target(spark, ranking_target, ranking.write.parquet)
+    swing_rows = spark.read.parquet(swings_target).select(
         F.lit("top_hourly_swing").alias("section"),
         F.col("rank").cast("long"),
         CURRENCY_PAIR,
         TIME,
         F.col(screens.HIGH_LOW_SWING).alias("value"),
     )
-    rank_rows = spark.read.parquet(ranking_run).select(
+    rank_rows = spark.read.parquet(ranking_target).select(
         F.lit("daily_open_close_ratio").alias("section"),
         "rank",
         CURRENCY_PAIR,
