@@ -15,7 +15,7 @@ from marketbars.operators import frames, indicators, quality, screens
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import exploration, gold, workspace
 from marketbars.schema import CURRENCY_PAIR
-from marketbars.sources import cleaning, csv_lines, landing, manifest, parquet, workbooks
+from marketbars.sources import cleaning, csv_lines, headed_csv, landing, manifest, parquet, workbooks
 from marketbars.sources.tables import read_table, table_path
 
 
@@ -219,19 +219,19 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land routed files under a new silver folder and return the landed lines."""
+    """Land the rows of routed files as headed CSV under a new silver folder and return the lines of these files."""
     silver = workspace.job_folder(spark, "land_raw_files")
     listing, lines, rows = _raw(spark, data_dir)
     manifest.rejected_files(listing).write.parquet(f"{silver}/rejected_files")
-    landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{silver}/landed")
-    return landing.read_landed(spark, f"{silver}/landed").select(*landing.LANDED_COLUMNS)
+    headed_csv.write_headed_csv(cleaning.routed_raw_rows(listing, lines, rows), f"{silver}/landed")
+    return landing.land_raw_files(listing, lines, rows)
 
 
 def clean_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw drop, then clean the landed files into Parquet."""
     root = workspace.job_folder(spark, "clean_to_gold")
     listing, lines, rows = _raw(spark, data_dir)
-    landing.write_landed(landing.land_raw_files(listing, lines, rows), f"{root}/silver/landed")
+    headed_csv.write_headed_csv(cleaning.routed_raw_rows(listing, lines, rows), f"{root}/silver/landed")
     return gold.clean_to_gold(spark, f"{root}/silver/landed", f"{root}/gold")
 
 
