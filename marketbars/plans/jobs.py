@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import bars as bar_ops
-from marketbars.operators import frames, indicators, quality, screens
+from marketbars.operators import frames, indicators, peak_shapes, quality, screens
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import exploration, gold, workspace
 from marketbars.schema import CURRENCY_PAIR
@@ -292,3 +292,21 @@ def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instrument minutes stored with different values."""
     return quality.conflicting_minutes(_minutes(spark, data_dir))
+
+
+# --- shapes of peaks ----------------------------------------------------------
+
+
+def peak_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width and crossings at half prominence of every 28-day resistance peak."""
+    return peak_shapes.peak_widths(_hours(spark, data_dir))
+
+
+def selected_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """28-day resistance peaks that are high, sharp, wide and a day of bars apart."""
+    return peak_shapes.selected_peaks(_hours(spark, data_dir))
+
+
+def latest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support and resistance levels of each instrument's latest 28 days."""
+    return peak_shapes.latest_levels(_hours(spark, data_dir))
