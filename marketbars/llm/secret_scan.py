@@ -83,7 +83,7 @@ def randomness(token: Column) -> Column:
         codes = F.transform(F.split(text, ""), lambda c: F.instr(letters, c).cast("double"))
         none = F.struct(*(F.lit(0.0).alias(name) for name in ("code", "seen", "squares")))
         total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-        squares = F.aggregate(F.array_sort(codes), none, count, lambda done: done["squares"])  # of how often each character occurs
+        squares = F.aggregate(F.sort_array(codes), none, count, lambda done: done["squares"])  # of how often each character occurs
         uneven = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         following = F.slice(codes, F.lit(2), F.size(codes) - 1)
         before = F.slice(codes, F.lit(1), F.size(codes) - 1)
