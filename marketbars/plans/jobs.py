@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import bars as bar_ops
-from marketbars.operators import frames, indicators, peak_shapes, quality, screens
+from marketbars.operators import comovement, forecast, frames, indicators, model_table as models, peak_shapes, quality, screens, trend
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import exploration, gold, workspace
 from marketbars.schema import CURRENCY_PAIR
-from marketbars.sources import cleaning, csv_lines, headed_csv, landing, manifest, parquet, workbooks
+from marketbars.sources import cleaning, csv_lines, headed_csv, landing, manifest, parquet, reconcile, workbooks
 from marketbars.sources.tables import read_table, table_path
 
 
@@ -310,3 +310,46 @@ def selected_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support and resistance levels of each instrument's latest 28 days."""
     return peak_shapes.latest_levels(_hours(spark, data_dir))
+
+
+# --- models and studies ---------------------------------------------------------
+
+
+def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted next hourly closes from 2021 on; ``errors`` beside them compares with the last close."""
+    root = workspace.job_folder(spark, "forecast_next_close")
+    found = forecast.forecast_next_close(indicators.feature_table(_hours(spark, data_dir), ordered=False))
+    parquet.write_partitioned(found, f"{root}/forecast")
+    written = parquet.scan_partitioned(spark, f"{root}/forecast", found.schema)
+    forecast.forecast_errors(written).write.parquet(f"{root}/errors")
+    return written
+
+
+def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute bars with the features of every resolution at their time and the close to learn."""
+    return models.model_table(multi_resolution_features(spark, data_dir))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades of the 3-day trend rule on hourly bars; ``summary`` compares them with holding throughout."""
+    root = workspace.job_folder(spark, "trend_backtest")
+    hourly = hourly_sma_from_minutes(spark, data_dir).checkpoint()
+    trades = trend.trend_trades(hourly)
+    trend.compare_with_holding(trades, hourly).write.parquet(f"{root}/summary")
+    return trades
+
+
+def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly correlation of the hourly returns of every two instruments."""
+    return comovement.pair_correlations(_hours(spark, data_dir))
+
+
+def reconciled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per instrument and minute from overlapping raw files; ``unusable_rows`` lists the others."""
+    root = workspace.job_folder(spark, "reconciled_bars")
+    listing, lines, rows = _raw(spark, data_dir)
+    typed = reconcile.typed_rows(cleaning.routed_raw_rows(listing, lines, rows))
+    typed.where(~reconcile.is_usable()).write.parquet(f"{root}/unusable_rows")
+    found = reconcile.reconciled_bars(typed, listing)
+    parquet.write_partitioned(found, f"{root}/bars")
+    return parquet.scan_partitioned(spark, f"{root}/bars", found.schema)

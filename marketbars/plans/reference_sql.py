@@ -106,6 +106,13 @@ def by_job() -> dict[str, str]:
         "filtered_peaks": f"SELECT * EXCLUDE (upper_bound, lower_bound, dip_indices) FROM ({scan})",
         "filtered_dips": f"SELECT * EXCLUDE (upper_bound, lower_bound, peak_indices) FROM ({scan})",
         "peaks_from_minutes": statement("bars_28day_scan", bars=resampled(60)),
+        "model_table": statement(
+            "bars_model_table",
+            **{f"f{r}": statement("bars_forecast_features", bars=resampled(r)) for r in (15, 30, 60, 1440)},
+        ),
+        "trend_backtest": statement("hourly_bars_trend_trades", bars=statement("minute_bars_hourly_sma_3day")),
+        "pair_correlations": statement("hourly_bars_pair_correlations"),
+        "reconciled_bars": statement("minute_bars_reconciled", cleaned=cleaned),
         "bar_coverage": statement("minute_bars_bar_coverage"),
         "conflicting_minutes": statement("minute_bars_conflicting_minutes"),
     }
