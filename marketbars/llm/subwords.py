@@ -6,12 +6,14 @@ without a piece goes through the arcs of its UTF-8 bytes. Weights follow the
 tropical semiring: two pieces in a row cost nothing if merging their joint
 text gives back the same two, and infinitely much if not. Exactly one path
 through a text is then finite, and it is the model's encoding. Texts are cut
-where no piece can cross, and the paths of frequent parts are remembered.
+where no piece can cross, and the paths of frequent parts and beginnings are
+remembered.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,9 +27,13 @@ SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Parts remembered by a task, and characters of the longest of them.
 MOST_PARTS, LONGEST_PART = 600_000, 48
+#: Characters of a part's beginning whose paths are remembered, and how many beginnings.
+BEGINNING, MOST_BEGINNINGS = 7, 300_000
 #: Neighbouring pieces remembered by a task.
 MOST_PAIRS = 1_000_000
 INFINITE = float("inf")
+#: Marks after a word, which mostly have pieces of their own.
+MARKS = string.punctuation
 #: Lengths that a piece may have at any end of a text.
 SHORT = (2, 1)
 
@@ -52,6 +58,8 @@ class Transducer(dict):
         for value, i in self.bytes.items():
             self.output[i] = bytes([value])
         self.pieces = {i: p for p, i in self.arcs.items()}
+        self.begun: dict[str, tuple[list[int], list[int]]] = {}  # by the first characters of a part
+        self.joined = {p[i : i + 2] for p in self.arcs for i in range(len(p) - 1)}  # neighbours inside pieces
         self.grown: dict[int, tuple] = {}  # by piece
         self.free: dict[int, bool] = {}  # by two pieces in a row: is the second one's weight zero?
         lengths: dict[str, set[int]] = {}
@@ -59,6 +67,7 @@ class Transducer(dict):
             if len(piece) > 2:
                 lengths.setdefault(piece[-3:], set(SHORT)).add(len(piece))
         self.ending = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}  # lengths of pieces by their last characters
+        self.line_end = self.path("\n") if "\n" not in self.arcs else []
 
     def growth(self, piece: str) -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
         """How the first and the last part of a piece grow while it is merged from characters.
@@ -105,10 +114,13 @@ class Transducer(dict):
     def path(self, part: str) -> list[int]:
         """Piece numbers along the shortest path through a normalised part."""
         arcs, free, ending = self.arcs, self.free, self.ending
-        size = len(part)
-        last = [-1] * (size + 1)  # the arc that ends the finite path to each place; -1 stands for a byte or the start
-        origin = [0] * (size + 1)
-        for end in range(1, size + 1):
+        size, head = len(part), part[:BEGINNING]
+        # The arc that ends the finite path to each place, and where it starts; -1 stands for a byte or the start.
+        # Both depend on the text before that place only, so words with one beginning share them.
+        last, origin = self.begun.get(head) or ([-1], [0])
+        done = len(last)
+        last, origin = last + [-1] * (size + 1 - done), origin + [0] * (size + 1 - done)
+        for end in range(done, size + 1):
             if part[end - 1] not in arcs:
                 origin[end] = end - 1
                 continue
@@ -127,6 +139,10 @@ class Transducer(dict):
                         continue
                 last[end], origin[end] = arc, start
                 break
+        if done == 1 and size >= BEGINNING:
+            if len(self.begun) >= MOST_BEGINNINGS:
+                self.begun.clear()
+            self.begun[head] = last[: BEGINNING + 1], origin[: BEGINNING + 1]
         found, end = [], size
         while end:
             if last[end] >= 0:
@@ -140,8 +156,13 @@ class Transducer(dict):
     def __missing__(self, part: str) -> list[int]:
         if "\n" in part and "\n" not in self.arcs:  # no piece crosses a line end
             first, *rest = part.split("\n")
-            return list(chain(self[first] if first else [], *([*self.path("\n"), *(self[r] if r else [])] for r in rest)))
-        found = self.path(part)
+            return list(chain(self[first] if first else [], *([*self.line_end, *(self[r] if r else [])] for r in rest)))
+        word = part.rstrip(MARKS)
+        if 0 < len(word) < len(part) and part[len(word) - 1 : len(word) + 1] not in self.joined:
+            # No piece holds the last letter and the mark after it, so the path is that of both sides.
+            found = self[word] + self[part[len(word) :]]
+        else:
+            found = self.path(part)
         if len(part) <= LONGEST_PART:
             if len(self) >= MOST_PARTS:
                 self.clear()
