@@ -99,16 +99,19 @@ def test_writes_leave_other_files_alone_and_reruns_replace(spark, scratch_dir):
     from marketbars.sources import parquet
 
     df = spark.createDataFrame([("EURUSD", 1.0)], "currency_pair string, close double")
-    target = str(scratch_dir / "table")
-    df.union(df).union(df).write.parquet(target)
-    before = sorted(p.name for p in (scratch_dir / "table").iterdir())
+    foreign, target = scratch_dir / "foreign", scratch_dir / "table"
+    df.union(df).union(df).write.parquet(str(foreign))
+    before = sorted(p.name for p in foreign.iterdir())
+    with pytest.raises(FileExistsError):
+        parquet.write_partitioned(df, str(foreign))
+    assert sorted(p.name for p in foreign.iterdir()) == before
     for copies in (df, df.union(df)):
-        parquet.write_partitioned(copies, target)
-        assert parquet.scan_partitioned(spark, target, df.schema).count() == copies.count()
-    assert set(before) <= {p.name for p in (scratch_dir / "table").iterdir()}
-    stopped = scratch_dir / "table" / f"{parquet.RUN}{9:020d}9-stopped" / "currency_pair=EURUSD"
-    stopped.mkdir(parents=True)
-    assert parquet.scan_partitioned(spark, target, df.schema).count() == 2
+        parquet.write_partitioned(copies, str(target))
+        assert parquet.scan_partitioned(spark, str(target), df.schema).count() == copies.count()
+    # What a stopped write leaves behind is not shown.
+    (target / "_new-stopped" / "currency_pair=EURUSD").mkdir(parents=True)
+    df.write.parquet(str(target / "_new-stopped" / "currency_pair=EURUSD" / "part"))
+    assert parquet.scan_partitioned(spark, str(target), df.schema).count() == 2
 
 
 def test_serials_round_to_the_nearest_minute(spark):
