@@ -58,9 +58,9 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of the secrets in each document."""
     found = secret_scan.find_secrets(read(spark, data_dir, "documents"))
     known = F.filter("secrets", lambda s: s["order"] < len(secret_scan.BASE_KINDS))
-    counts = [
-        F.size(F.filter("secrets", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secret_scan.BASE_KINDS)
-    ]
+    orders = F.transform("secrets", lambda s: s["order"])
+    counts = [F.size(F.array_remove(orders, i)) for i in range(len(secret_scan.BASE_KINDS))]
+    counts = [(F.size(orders) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(secret_scan.BASE_KINDS, counts, strict=True)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"), secret_scan.span_list(F.col("secrets")).alias("spans"))
 
 
