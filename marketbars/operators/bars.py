@@ -13,6 +13,7 @@ Resolutions below 15 minutes are refused.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,8 @@ RESOLUTION_COL = "resolution_minutes"
 EXPLORATION_RESOLUTIONS = (15, 30, 60, 1440)
 
 _END = "_bar_end_us"
+_PIECE = "_piece_us"
+_SPAN = "_span_end_us"
 
 
 def _row_order(t_us: Column | str) -> Column:
@@ -120,8 +123,7 @@ def bar_end_tags(t_us: Column, resolutions: Sequence[int]) -> Column:
     )
 
 
-def _aggregate_bars(exploded: DataFrame, group: list[str]) -> DataFrame:
-    order = _row_order(ORDER_COL)
+def _aggregate_bars(exploded: DataFrame, group: list[str], order: Column) -> DataFrame:
     return (
         exploded.groupBy(*group, _END)
         .agg(
@@ -163,7 +165,7 @@ def resample_ohlcv(
         t.alias(ORDER_COL),
         F.explode(_bar_ends(t, step_us)).alias(_END),
     )
-    return _aggregate_bars(exploded, list(keys)).select(
+    return _aggregate_bars(exploded, list(keys), _row_order(ORDER_COL)).select(
         TIME, OPEN, HIGH, LOW, CLOSE, VOLUME, *keys
     )
 
@@ -173,20 +175,38 @@ def resample_multi(
     resolutions: Sequence[int] = EXPLORATION_RESOLUTIONS,
     keys: Sequence[str] = (CURRENCY_PAIR,),
 ) -> DataFrame:
-    """Bars at several resolutions from one scan and one shuffle.
-
-    Every resolution is computed directly from the input rows, never from
-    bars of another resolution, because shared boundary rows and missing
-    bars would change the result. ``resolution_minutes`` holds ``R``.
+    """Bars at several resolutions from one scan and one shuffle; ``resolution_minutes`` holds ``R``.
+
+    No resolution is computed from bars of another one, because shared
+    boundary rows and missing bars would change the result. Instead, rows are
+    dealt by spans of time that hold whole bars of every resolution. There,
+    the rows at one point of the finest grid that all resolutions share, or
+    between two, always go into the same bars, so they are aggregated first,
+    and only these few pieces are sent to each bar they belong to.
     """
     rs = [check_resolution(r) for r in resolutions]
     if not rs:
         raise ValueError("at least one resolution is needed")
+    step_us, span_us = (60 * shared(*rs) * MICROS for shared in (math.gcd, math.lcm))
     t = epoch_micros(TIME)
-    tagged = bar_end_tags(t, rs)
+    rem = F.pmod(t, F.lit(step_us))
+    # A piece between two points goes by the time in its middle, which lies in the same bars as its rows.
+    piece = F.when(rem == 0, t).otherwise(t - rem + F.lit(step_us // 2))
+    rows = bars.where(F.col(TIME).isNotNull()).select(
+        *keys, OPEN, HIGH, LOW, CLOSE, VOLUME, t.alias(ORDER_COL), piece.alias(_PIECE), F.explode(_bar_ends(t, span_us)).alias(_SPAN)
+    )
+    order = _row_order(ORDER_COL)
+    pieces = rows.repartition(*keys, _SPAN).groupBy(*keys, _SPAN, _PIECE).agg(
+        F.min_by(OPEN, order).alias(OPEN),
+        F.max(HIGH).alias(HIGH),
+        F.min(LOW).alias(LOW),
+        F.max_by(CLOSE, order).alias(CLOSE),
+        F.sum(VOLUME).alias(VOLUME),
+    )
+    inside = F.filter(bar_end_tags(F.col(_PIECE), rs), lambda x: (x["e"] > F.col(_SPAN) - F.lit(span_us)) & (x["e"] <= F.col(_SPAN)))
     exploded = (
-        bars.where(F.col(TIME).isNotNull())
-        .select(*keys, OPEN, HIGH, LOW, CLOSE, VOLUME, t.alias(ORDER_COL), F.explode(tagged).alias("_re"))
+        pieces.withColumn("_re", F.explode(inside))
+        .withColumnRenamed(_PIECE, ORDER_COL)
         .select(
             "*",
             F.col("_re.r").cast("int").alias(RESOLUTION_COL),
@@ -194,6 +214,6 @@ def resample_multi(
         )
         .drop("_re")
     )
-    return _aggregate_bars(exploded, [RESOLUTION_COL, *keys]).select(
+    return _aggregate_bars(exploded, [RESOLUTION_COL, *keys, _SPAN], F.col(ORDER_COL)).select(
         RESOLUTION_COL, TIME, OPEN, HIGH, LOW, CLOSE, VOLUME, *keys
     )

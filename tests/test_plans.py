@@ -43,6 +43,21 @@ def test_resample_is_one_aggregation_without_window(spark, data_root):
         assert "partial_min_by" in text
 
 
+def test_rows_are_aggregated_before_they_go_to_each_resolution(spark):
+    """Rows with shared times, on and between bar ends, before and after 1970; bars equal those made for one resolution."""
+    times = [i * 97 + d for i in range(-900, 900) for d in (0, 0, 3)] + [900 * i for i in range(-200, 200)]
+    rows = [(t, *(float(x) if x else None for x in (i % 7, i % 11, i % 5, i * 31 % 13, i % 3)), "AB"[i % 2]) for i, t in enumerate(times)]
+    minutes = spark.createDataFrame(rows, "t long, open float, high float, low float, close float, volume float, currency_pair string")
+    minutes = minutes.withColumn("time", F.timestamp_seconds("t")).drop("t")
+    found = bars.resample_multi(minutes, (15, 20, 60, 1440))
+    for r in (15, 20, 60, 1440):
+        alone = bars.resample_ohlcv(minutes, r)
+        assert alone.count() > 0
+        assert sorted(map(str, found.where(f"resolution_minutes = {r}").select(alone.columns).collect())) == sorted(map(str, alone.collect()))
+    text = plan(found)
+    assert text.index("resolution_minutes") < text.index("Generate explode(filter(") < text.rindex("partial_min_by")
+
+
 def test_peaks_run_without_python(spark, data_root):
     hourly = spark.read.parquet(f"{data_root}/sf0.001/hourly_bars.parquet")
     text = plan(sr.support_resistance_scan(hourly))
