@@ -12,6 +12,7 @@ two phrases with one hash nor an uneven spread over shards changes the result.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -135,10 +136,12 @@ def _count(
         usable = _known(now, hashes)
 
 
-def _scan(texts: DataFrame, schema: str, **how) -> DataFrame:
-    """Partial counts of some texts; see ``_count``."""
+def _scan(texts: DataFrame, schema: str, now: np.ndarray, before: np.ndarray | None, **how) -> DataFrame:
+    """Partial counts of some texts; see ``_count``. Bitmaps go to the tasks compressed, as most bits are unset in all but large corpora."""
+    sent = {"now": zlib.compress(now, 1), "before": before if before is None else zlib.compress(before, 1)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {name: bits if bits is None else np.frombuffer(zlib.decompress(bits), np.uint8) for name, bits in sent.items()}
         waiting: defaultdict[str, list[bytes]] = defaultdict(list)
         held = 0
         for batch in batches:
@@ -147,11 +150,11 @@ def _scan(texts: DataFrame, schema: str, **how) -> DataFrame:
                 held += len(text)
                 if held >= CHUNK_BYTES:
                     for name, found in waiting.items():
-                        yield from _count(name, found, **how)
+                        yield from _count(name, found, **how, **known)
                     waiting.clear()
                     held = 0
         for name, found in waiting.items():
-            yield from _count(name, found, **how)
+            yield from _count(name, found, **how, **known)
 
     return texts.select("grp", "text").mapInArrow(run, schema)
 

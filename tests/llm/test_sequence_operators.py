@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -218,3 +219,17 @@ def test_index_finds_every_boundary(spark, longest):
     assert [r[0] for r in looked_up.collect()] == places.tolist()
     if longest == 3:
         assert len(index.ranks) < 5
+
+
+def test_phrase_search_sends_little_to_each_task(spark, monkeypatch):
+    """What tasks get is written to disk on every executor at each step, so it must not take megabytes for a few texts."""
+    docs = spark.createDataFrame([("one two three four",)] * 20, "text string").withColumn("lang", F.lit("en"))
+    sizes, plain = [], type(docs).mapInArrow
+
+    def watched(df, run, schema, *more):
+        sizes.append(len(cloudpickle.dumps(run)))
+        return plain(df, run, schema, *more)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert collocations.top_phrases(docs, least=10).count() > 0
+    assert sizes and max(sizes) < 1 << 20
