@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 Range = Union[float, int, tuple, None]
 
 
-def _bounds(value: Range) -> tuple[float | None, float | None]:
+def range_bounds(value: Range) -> tuple[float | None, float | None]:
+    """Minimum and maximum of a range argument, ``None`` for open."""
     if value is None:
         return None, None
     if isinstance(value, (tuple, list)):
@@ -47,8 +48,18 @@ def _bounds(value: Range) -> tuple[float | None, float | None]:
     return value, None
 
 
+def check_selection(distance: float | None, wlen: float | None, rel_height: float) -> None:
+    """Refuse selection arguments that have no meaning."""
+    if distance is not None and distance < 1:
+        raise ValueError("distance must be at least 1")
+    if wlen is not None and wlen <= 1:
+        raise ValueError("wlen must be larger than 1")
+    if rel_height < 0:
+        raise ValueError("rel_height must be non-negative")
+
+
 def _within(measure: Column, value: Range) -> Column:
-    lo, hi = _bounds(value)
+    lo, hi = range_bounds(value)
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (measure >= F.lit(float(lo)))
@@ -187,12 +198,7 @@ def find_peaks(
     of at most ``wlen`` values expanded around each candidate, so ``wlen`` is
     required for them.
     """
-    if distance is not None and distance < 1:
-        raise ValueError("distance must be at least 1")
-    if wlen is not None and wlen <= 1:
-        raise ValueError("wlen must be larger than 1")
-    if rel_height < 0:
-        raise ValueError("rel_height must be non-negative")
+    check_selection(distance, wlen, rel_height)
     ends, cand = f"_{out}_ends", f"_{out}_cand"
     cols = df.columns
     if runs is not None:
@@ -255,7 +261,7 @@ def find_peaks(
     if height is not None:
         keep(lambda c: _within(value(c), height))
     if threshold is not None:
-        lo, hi = _bounds(threshold)
+        lo, hi = range_bounds(threshold)
 
         def thr(c):
             v = value(c)

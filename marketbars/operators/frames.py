@@ -151,8 +151,10 @@ class SlabbedFrames:
     def finish(self, df: DataFrame) -> DataFrame:
         """Keep each input row once (with all its copies) and drop the helper columns."""
         out = df.where(~F.col(HALO_COL)).drop(ORDER_COL, SLAB_COL, HALO_COL)
-        if not self.compress_copies:
-            return out
+        return self.expand(out) if self.compress_copies else out
+
+    def expand(self, out: DataFrame) -> DataFrame:
+        """Every collapsed row as often as it occurred, without the count."""
         n = F.col(COPIES_COL)
         # Two steps keep every generated array at most EXPAND_CHUNK long.
         chunks = out.withColumn(

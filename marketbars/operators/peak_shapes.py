@@ -1,175 +1,24 @@
 """Shapes of peaks in trailing frames: widths, a selection by distance, and each instrument's current levels.
 
-A series is cut into time slabs with enough rows before them for every frame
-(see ``marketbars.operators.frames``). For each slab, minima and maxima over
-runs of 1, 2, 4, ... values are built once; the walk from a peak to the next
-higher value, or to the value that its width is measured at, is then a few
-lookups, for all peaks of many frames together. A task holds one slab and the
-peaks of a bounded number of frames.
+The search over frames is that of ``marketbars.operators.frame_peaks``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.functions.time import duration_seconds, epoch_micros
-from marketbars.operators.frames import HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
-from marketbars.operators.support_resistance import PEAKS, SCAN_DAYS
+from marketbars.functions.time import epoch_micros
+from marketbars.operators.frame_peaks import Selection, Values, over_frames, sorted_columns
+from marketbars.operators.support_resistance import PEAKS, SCAN_DAYS, resistance_peaks
 from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN, TIME
 
-MICROS_PER_SECOND = 1_000_000
-# Peaks of all frames that are measured together.
-MOST_PAIRS = 1_000_000
-
 WIDTH_COLUMNS = ("left_crossings", "right_crossings", "widths")
 
 
-class Values:
-    """A list of values with fast minima, walks and peaks. Places count from 0; frames are ``[low, high)``."""
-
-    def __init__(self, x: np.ndarray):
-        self.x = x
-        self.minima, self.maxima = [x], [x]
-        while 2 << (len(self.minima) - 1) <= len(x):
-            half = 1 << (len(self.minima) - 1)
-            for tables, pick in ((self.minima, np.minimum), (self.maxima, np.maximum)):
-                tables.append(pick(tables[-1][:-half], tables[-1][half:]))
-        changes = np.flatnonzero(x[1:] != x[:-1])
-        first, last = np.append(0, changes + 1), np.append(changes, len(x) - 1)
-        inner = slice(1, -1)
-        level = x[first]
-        peak = (level[inner] > level[:-2]) & (level[inner] > level[2:])
-        self.first, self.last = first[inner][peak], last[inner][peak]
-        self.places = (self.first + self.last) // 2
-        self.higher_left = self.left_until(self.places, 0, self.maxima, lambda most: most <= x[self.places])
-        self.higher_right = self.right_until(self.places, len(x), self.maxima, lambda most: most <= x[self.places])
-
-    def left_until(self, start: np.ndarray, low: np.ndarray | int, tables: list, passes: Callable) -> np.ndarray:
-        """The nearest place left of ``start`` whose value doesn't pass, or one before ``low``."""
-        at = start.copy()
-        for k in range(len(tables) - 1, -1, -1):
-            block = at - (1 << k)
-            at = np.where((block >= low) & passes(tables[k][np.maximum(block, 0)]), block, at)
-        return at - 1
-
-    def right_until(self, start: np.ndarray, high: np.ndarray | int, tables: list, passes: Callable) -> np.ndarray:
-        """The nearest place right of ``start`` whose value doesn't pass, or ``high``."""
-        at = start + 1
-        for k in range(len(tables) - 1, -1, -1):
-            end = at + (1 << k)
-            at = np.where((end <= high) & passes(tables[k][np.minimum(at, len(tables[k]) - 1)]), end, at)
-        return at
-
-    def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Smallest value in each ``[low, high)``, none of which is empty."""
-        level = np.frexp(high - low)[1] - 1
-        found = np.empty(len(low))
-        for k in np.unique(level):
-            mine = level == k
-            found[mine] = np.minimum(self.minima[k][low[mine]], self.minima[k][high[mine] - (1 << k)])
-        return found
-
-    def in_frames(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First peak, and one past the last, whose run lies strictly inside each frame."""
-        start = np.searchsorted(self.first, low, "right")
-        return start, np.maximum(start, np.searchsorted(self.last, high - 1, "left"))
-
-    def prominence(self, peak: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Height of peaks above the higher of the two lowest values on the way to a higher one or the frame's end."""
-        place = self.places[peak]
-        left = self.least(np.maximum(self.higher_left[peak] + 1, low), place + 1)
-        right = self.least(place, np.minimum(self.higher_right[peak], high))
-        return self.x[place] - np.maximum(left, right)
-
-    def crossings(self, peak: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Interpolated places, counted from ``low``, where the list crosses half the prominence on both sides."""
-        x, place = self.x, self.places[peak]
-        level = x[place] - self.prominence(peak, low, high) / 2
-        i = self.left_until(place, low, self.minima, lambda least: least > level)
-        j = self.right_until(place, high, self.minima, lambda least: least > level)
-        return (i - low) + (level - x[i]) / (x[i + 1] - x[i]), (j - low) - (level - x[j]) / (x[j - 1] - x[j])
-
-
-def apart(frame: np.ndarray, place: np.ndarray, value: np.ndarray, distance: int) -> np.ndarray:
-    """Which peaks stay if, from the highest down, each removes others of its frame fewer than ``distance`` places away.
-
-    Of equal peaks the later one goes first. Peaks come sorted by frame and
-    place. In each round, those that no open peak nearby outranks stay and
-    their neighbours go, which gives the same result as going one by one.
-    """
-    kept, left = np.zeros(len(place), bool), np.arange(len(place))
-    while len(left):
-        f, p, v = frame[left], place[left], value[left]
-        best, shift, near = np.ones(len(left), bool), 1, []
-        while shift < len(left) and (close := (f[shift:] == f[:-shift]) & (p[shift:] - p[:-shift] < distance)).any():
-            later = v[shift:] >= v[:-shift]
-            best[:-shift] &= ~(close & later)
-            best[shift:] &= ~(close & ~later)
-            near.append(close)
-            shift += 1
-        gone = best.copy()
-        for shift, close in enumerate(near, 1):
-            gone[:-shift] |= close & best[shift:]
-            gone[shift:] |= close & best[:-shift]
-        kept[left[best]] = True
-        left = left[~gone]
-    return kept
-
-
-def _sorted_columns(rows: pa.Table, time_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Order of rows by time, close and open, nulls first, and these columns in it."""
-    time = rows[time_col].to_numpy()
-    prices = [rows[c].cast(pa.float64()).to_numpy() for c in (CLOSE, OPEN)]
-    close, opened = (np.where(np.isnan(p), -np.inf, p) for p in prices)
-    order = np.lexsort((opened, close, time))
-    return order, time[order], prices[0][order], prices[1][order]
-
-
-def _lists(counts: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
-    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
-
-
-def _over_frames(bars: DataFrame, window_days: int, added: dict[str, T.DataType], measure: Callable) -> DataFrame:
-    """Append list columns that ``measure(values, frame, peak, low, high)`` gives for the resistance peaks of each row's frame."""
-    seconds = duration_seconds(window_days, "days")
-    frames = SlabbedFrames(bars, seconds)
-    names = bars.columns
-    schema = T.StructType([*bars.schema.fields, *(T.StructField(n, T.ArrayType(t)) for n, t in added.items())])
-    kinds = [pa.int32() if isinstance(t, T.IntegerType) else pa.float64() for t in added.values()]
-
-    def run(rows: pa.Table) -> pa.Table:
-        order, time, close, opened = _sorted_columns(rows, ORDER_COL)
-        upper = np.fmax(opened, close)
-        present = ~np.isnan(upper)
-        own = np.flatnonzero(~rows[HALO_COL].to_numpy()[order])
-        columns, wanted = rows.select(names), []
-        low = np.searchsorted(time[present], time[own] - seconds * MICROS_PER_SECOND, "left")
-        high = np.searchsorted(time[present], time[own], "right")
-        values = Values(upper[present]) if present.any() else None
-        start, end = values.in_frames(low, high) if values else (low, low)
-        parts = np.append(0, np.cumsum(end - start)) // MOST_PAIRS
-        for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(parts[:-1])) + 1):
-            counts = (end - start)[part]
-            frame = np.repeat(part, counts)
-            peak = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + start[frame]
-            kept, *lists = measure(values, frame, peak, low[frame], high[frame]) if len(peak) else (frame, *(np.empty(0) for _ in added))
-            sizes = np.bincount(kept - part[0], minlength=len(part)) if len(part) else counts
-            found = columns.take(pa.array(order[own[part]]))
-            for name, column, kind in zip(added, lists, kinds):
-                found = found.append_column(name, _lists(sizes, column.astype(kind.to_pandas_dtype()), kind))
-            wanted.append(found)
-        return pa.concat_tables(wanted)
-
-    return frames.prepared.groupBy(CURRENCY_PAIR, SLAB_COL).applyInArrow(run, schema)
-
-
 def peak_widths(bars: DataFrame, window_days: int = SCAN_DAYS) -> DataFrame:
     """Append ``peak_indices`` and, in step with them, both crossings at half prominence and the width between them."""
 
@@ -177,7 +26,8 @@ def peak_widths(bars: DataFrame, window_days: int = SCAN_DAYS) -> DataFrame:
         left, right = values.crossings(peak, low, high)
         return frame, values.places[peak] - low, left, right, right - left
 
-    return _over_frames(bars, window_days, {PEAKS: T.IntegerType(), **dict.fromkeys(WIDTH_COLUMNS, T.DoubleType())}, measure)
+    added = {PEAKS: T.IntegerType(), **dict.fromkeys(WIDTH_COLUMNS, T.DoubleType())}
+    return over_frames(bars, window_days, [(True, added, Selection(), measure)])
 
 
 def selected_peaks(
@@ -189,17 +39,7 @@ def selected_peaks(
     by ``threshold``, lie ``distance`` places from any higher one that stays,
     and be ``width`` wide at half its prominence.
     """
-
-    def measure(values: Values, frame: np.ndarray, peak: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
-        x, place = values.x, values.places
-        tall = (x[place] >= height) & (x[place] - x[place - 1] >= threshold) & (x[place] - x[place + 1] >= threshold)
-        keep = np.flatnonzero(tall[peak])
-        keep = keep[apart(frame[keep], place[peak[keep]], x[place[peak[keep]]], distance)]
-        left, right = values.crossings(peak[keep], low[keep], high[keep])
-        keep = keep[right - left >= width]
-        return frame[keep], place[peak[keep]] - low[keep]
-
-    return _over_frames(bars, window_days, {PEAKS: T.IntegerType()}, measure)
+    return resistance_peaks(bars, window_days, height=height, threshold=threshold, distance=distance, width=width)
 
 
 def latest_levels(bars: DataFrame, window_days: int = SCAN_DAYS) -> DataFrame:
@@ -219,17 +59,17 @@ def latest_levels(bars: DataFrame, window_days: int = SCAN_DAYS) -> DataFrame:
     names = [CURRENCY_PAIR, "kind", "position", "at", "price", "prominence"]
 
     def run(rows: pa.Table) -> pa.Table:
-        _, time, close, opened = _sorted_columns(rows, "at")
+        _, time, upper, lower = sorted_columns(rows, "at")
         found = []
-        for kind, sign, bound in (("resistance", 1, np.fmax(opened, close)), ("support", -1, np.fmin(opened, close))):
+        for kind, sign, bound in (("resistance", 1, upper), ("support", -1, lower)):
             present = ~np.isnan(bound)
             if not present.any():
                 continue
             values = Values(sign * bound[present])
             place, peak = values.places, np.arange(len(values.places))
-            whole = np.zeros(len(peak), int), np.full(len(peak), len(values.x))
+            whole = np.zeros(len(peak), int), np.full(len(peak), present.sum())
             columns = [[rows[CURRENCY_PAIR][0].as_py()] * len(peak), [kind] * len(peak), place.astype(np.int32), time[present][place]]
-            found.append(pa.table([*map(pa.array, columns[:2]), *map(pa.array, columns[2:]), pa.array((sign * values.x[place]).astype(np.float32)), pa.array(values.prominence(peak, *whole))], names))
+            found.append(pa.table([*map(pa.array, columns[:2]), *map(pa.array, columns[2:]), pa.array((sign * values.heights).astype(np.float32)), pa.array(values.prominence(peak, *whole))], names))
         return pa.concat_tables([t.cast(shape) for t in found]) if found else shape.empty_table()
 
     shape = pa.schema(list(zip(names, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.float32(), pa.float64()))))

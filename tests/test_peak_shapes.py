@@ -7,10 +7,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketbars.operators import peak_shapes
+from marketbars.operators import frame_peaks, peak_shapes
 from marketbars.plans import jobs
 
 SCHEMA = "time timestamp, open float, high float, low float, close float, volume double, currency_pair string"
@@ -144,3 +146,17 @@ def test_peak_indices_equal_the_unfiltered_peaks(spark, data_root):
     found = jobs.peak_widths(spark, f"{data_root}/sf0.001").select(columns)
     plain = jobs.resistance_peaks(spark, f"{data_root}/sf0.001").select(columns)
     assert found.exceptAll(plain).count() == plain.exceptAll(found).count() == 0
+
+
+def test_a_busy_slab_is_handed_on_in_parts(monkeypatch):
+    """Peaks of all frames of a slab are never held together."""
+    n = 200
+    prices = pa.array([float(i % 2) for i in range(n)], pa.float32())
+    rows = pa.table({"_t_us": pa.array(range(n), pa.int64()), "open": prices, "close": prices, "_copies": pa.array([1] * n, pa.int64()), "_halo": pa.array([False] * n)})
+    wanted = frame_peaks.Selection()
+    search = [(True, {"peak_indices": T.IntegerType()}, wanted, wanted.places)]
+    whole = list(frame_peaks.search_slab(rows, ["_t_us"], 1, search))
+    monkeypatch.setattr(frame_peaks, "MOST_PAIRS", 500)
+    parts = list(frame_peaks.search_slab(rows, ["_t_us"], 1, search))
+    assert len(whole) == 1 and len(parts) > 15 and pa.Table.from_batches(parts).to_pylist() == pa.Table.from_batches(whole).to_pylist()
+    assert max(len(p["peak_indices"].flatten()) for p in parts) < 500 + n / 2
