@@ -8,25 +8,21 @@ Resistance points are the peak positions of the upper-bound list; support
 points are the peaks of the negated lower-bound list. Positions are
 zero-based indices into the row's own list, not prices or times.
 
-The frame lists are built by one window over time slabs (see
-``marketbars.operators.frames``), then dropped before anything else shuffles.
-Runs that are peaks are found once per slab with running windows: a run
-strictly inside a frame is a run of the whole series with the same
-neighbours, so each frame only collects the few peak runs inside it, and the
-selection filters work on those candidates.
+Peaks are found once for each time slab and dealt to the frames that hold them
+(see ``marketbars.operators.frame_peaks``), so the work grows with the positions
+returned and not with the length of every frame.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketbars.functions.peaks import find_peaks
-from marketbars.functions.time import duration_seconds
-from marketbars.operators.frames import COPIES_COL, HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
-from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN, TIME
+from marketbars.operators.frame_peaks import Selection, over_frames
+from marketbars.schema import CLOSE, CURRENCY_PAIR, OPEN
 
 UPPER = "upper_bound"
 LOWER = "lower_bound"
@@ -46,125 +42,6 @@ def body_bounds(bars: DataFrame) -> DataFrame:
     )
 
 
-def _peak_runs(value: str, before: WindowSpec) -> dict[str, Column]:
-    """Columns marking the runs of the whole slab series that are peaks.
-
-    A run is known to be a peak at the first row after it, where its right
-    neighbour appears; that row carries ``struct(first, last)`` of the run in
-    slab positions (``idx``). Only running windows are used, O(1) per row.
-    """
-    v = F.col(value)
-    prev = F.last(v, ignorenulls=True).over(before)
-    starts = v.isNotNull() & (prev.isNull() | (prev != v))
-    return {f"_{value}_prev": prev, f"_{value}_start": starts}
-
-
-def _peak_emits(value: str, idx: str, before: WindowSpec) -> Column:
-    v, prev, start = F.col(value), F.col(f"_{value}_prev"), F.col(f"_{value}_start")
-    # The run just before this row: where it started and what preceded it.
-    run_first = F.max(F.when(start, F.col(idx))).over(before)
-    left = F.last(F.when(start, F.struct(prev.alias("a"))), ignorenulls=True).over(before)["a"]
-    is_peak = start & prev.isNotNull() & left.isNotNull() & (left < prev) & (v < prev)
-    return F.when(
-        is_peak,
-        F.struct(
-            run_first.alias("first"),
-            (F.col(idx) - 1).alias("last"),
-            prev.alias("v"),
-            left.alias("lv"),
-            v.alias("rv"),
-        ),
-    )
-
-
-def _local_candidates(emits: str, i0: str, i_last: str) -> Column:
-    """Peak runs lying strictly inside the frame, in the frame list's positions."""
-    inside = F.filter(
-        F.col(emits), lambda c: (c["first"] > F.col(i0)) & (c["last"] < F.col(i_last))
-    )
-    return F.transform(
-        inside,
-        lambda c: F.struct(
-            (F.floor((c["first"] + c["last"]) / 2) - F.col(i0)).cast("int").alias("pos"),
-            (c["first"] - F.col(i0)).cast("int").alias("first"),
-            (c["last"] - F.col(i0)).cast("int").alias("last"),
-            c["v"].alias("v"),
-            c["lv"].alias("lv"),
-            c["rv"].alias("rv"),
-        ),
-    )
-
-
-def _frame_bounds(
-    bars: DataFrame,
-    window_days: int,
-    keys: Sequence[str],
-    slab_seconds: int | None,
-    collapsed: bool = False,
-    need_runs: bool = False,
-) -> tuple[DataFrame, SlabbedFrames]:
-    """Bounds, frame data and plain-rule peaks ``_upper_c`` / ``_lower_c`` per row.
-
-    Upper and lower bounds are null on the same rows (both open and close
-    null), so one running position serves both lists. Uncollapsed, the frame
-    lists ``_upper_x`` and ``_lower_y`` (negated) are collected. Collapsed,
-    exact copies are one row with a count, positions are weighted by it, and
-    ``_u_runs`` / ``_y_runs`` hold ``struct(v, m, idx)`` entries when the
-    selection needs to walk values.
-    """
-    seconds = duration_seconds(window_days, "days")
-    frames = SlabbedFrames(
-        body_bounds(bars),
-        seconds,
-        keys,
-        TIME,
-        slab_seconds,
-        tie_break=(CLOSE, OPEN),
-        compress_copies=collapsed,
-    )
-    by_row = Window.partitionBy(*keys, SLAB_COL).orderBy(
-        ORDER_COL, F.col(CLOSE).asc_nulls_first(), F.col(OPEN).asc_nulls_first()
-    )
-    before = by_row.rowsBetween(Window.unboundedPreceding, -1)
-    vals = frames.prepared.withColumns(
-        {"_u": F.col(UPPER).cast("double"), "_y": -F.col(LOWER).cast("double")}
-    )
-    present = F.col("_u").isNotNull()
-    copies = F.col(COPIES_COL) if collapsed else F.lit(1).cast("long")
-    # Position of the row's first copy in the slab's list of present values.
-    start_pos = F.coalesce(F.sum(F.when(present, copies)).over(before), F.lit(0).cast("long"))
-    vals = vals.withColumn("_idx", F.when(present, start_pos))
-    vals = vals.withColumn("_idx_end", F.col("_idx") + copies - 1)
-    vals = vals.withColumns({**_peak_runs("_u", before), **_peak_runs("_y", before)})
-    vals = vals.withColumns(
-        {"_u_emit": _peak_emits("_u", "_idx", before), "_y_emit": _peak_emits("_y", "_idx", before)}
-    )
-    w = frames.window(seconds)
-    collected = {
-        "_u_emits": F.collect_list("_u_emit").over(w),
-        "_y_emits": F.collect_list("_y_emit").over(w),
-        "_i0": F.min("_idx").over(w),
-        "_ilast": F.max("_idx_end").over(w),
-    }
-    if not collapsed:
-        collected["_upper_x"] = F.collect_list("_u").over(w)
-        collected["_lower_y"] = F.collect_list("_y").over(w)
-    elif need_runs:
-        for v, name in (("_u", "_u_runs"), ("_y", "_y_runs")):
-            entry = F.struct(F.col(v).alias("v"), copies.alias("m"), F.col("_idx").alias("idx"))
-            collected[name] = F.collect_list(F.when(present, entry)).over(w)
-    lists = vals.withColumns(collected)
-    # Halo copies only fed the frames; drop them before searching the lists.
-    lists = lists.where(~F.col(HALO_COL)).withColumns(
-        {
-            "_upper_c": _local_candidates("_u_emits", "_i0", "_ilast"),
-            "_lower_c": _local_candidates("_y_emits", "_i0", "_ilast"),
-            "_n": F.col("_ilast") - F.col("_i0") + 1,
-        }
-    )
-    return lists, frames
-
-
 def support_resistance(
     bars: DataFrame,
     window_days: int = SCAN_DAYS,
@@ -182,29 +59,16 @@ def support_resistance(
     ``width``, ``wlen``, ``rel_height``); for dips they apply to the negated
     lower bounds. ``bounds`` keeps ``upper_bound`` and ``lower_bound``.
     """
-    cols = list(bars.columns)
-    walks = selection.get("prominence") is not None or selection.get("width") is not None
-    # Exact copies are collapsed unless a walk could span the whole frame.
-    collapsed = not walks or selection.get("wlen") is not None
-    lists, frames = _frame_bounds(bars, window_days, keys, slab_seconds, collapsed, walks)
-    out = lists
-    added: list[str] = []
-    if bounds:
-        added += [UPPER, LOWER]
-    for wanted, values, runs, cands, name in (
-        (peaks, "_upper_x", "_u_runs", "_upper_c", PEAKS),
-        (dips, "_lower_y", "_y_runs", "_lower_c", DIPS),
-    ):
-        if not wanted:
-            continue
-        if collapsed:
-            out = find_peaks(
-                out, cands, name, candidates=cands, runs=(runs, "_i0", "_n"), **selection
-            )
-        else:
-            out = find_peaks(out, values, name, candidates=cands, **selection)
-        added.append(name)
-    return frames.finish(out).select(*cols, *added)
+    wanted = Selection(**selection)
+    searches = [
+        (is_upper, {name: T.IntegerType()}, wanted, wanted.places)
+        for asked, is_upper, name in ((peaks, True, PEAKS), (dips, False, DIPS))
+        if asked
+    ]
+    found = over_frames(bars, window_days, searches, keys, slab_seconds)
+    if not bounds:
+        return found
+    return body_bounds(found).select(*bars.columns, UPPER, LOWER, *(name for _, added, _, _ in searches for name in added))
 
 
 def resistance_peaks(bars: DataFrame, window_days: int = SCAN_DAYS, **selection) -> DataFrame:

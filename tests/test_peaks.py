@@ -231,3 +231,10 @@ def test_copies_form_plateaus(spark, copies):
             else:
                 frame = expanded[: i + (copies - 1 if i > 3 else 0) + 1]
             assert got[c][0] == python_peaks(frame, **selection), (selection, c)
+
+
+@pytest.mark.parametrize("job", [jobs.support_resistance])
+def test_frames_are_not_collected_for_every_row(spark, data_root, job):
+    """A window that lists each row's frame takes time with the square of the rows in a frame."""
+    plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "Window" not in plan
