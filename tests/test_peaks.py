@@ -233,7 +233,7 @@ def test_copies_form_plateaus(spark, copies):
             assert got[c][0] == python_peaks(frame, **selection), (selection, c)
 
 
-@pytest.mark.parametrize("job", [jobs.support_resistance])
+@pytest.mark.parametrize("job", [jobs.support_resistance, jobs.filtered_peaks, jobs.filtered_dips])
 def test_frames_are_not_collected_for_every_row(spark, data_root, job):
     """A window that lists each row's frame takes time with the square of the rows in a frame."""
     plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
