@@ -18,7 +18,8 @@ from marketbars.operators.bars import bar_end_tags, resample_ohlcv
 from marketbars.schema import BAR_COLUMNS, TIME
 from marketbars.streaming import slabs
 
-DAY_SECONDS = 86_400
+# A week: rows of any age can arrive in one batch, and each slab they touch costs files of its own.
+SLAB_SECONDS = 7 * 86_400
 
 
 def start_bar_stream(
@@ -27,7 +28,7 @@ def start_bar_stream(
     output: str,
     checkpoint: str,
     resolution_minutes: int = 15,
-    slab_seconds: int = DAY_SECONDS,
+    slab_seconds: int = SLAB_SECONDS,
     available_now: bool = False,
 ):
     """Start keeping ``R``-minute bars of the streaming ``minutes`` under ``output``."""
