@@ -233,8 +233,9 @@ def test_copies_form_plateaus(spark, copies):
             assert got[c][0] == python_peaks(frame, **selection), (selection, c)
 
 
-@pytest.mark.parametrize("job", [jobs.support_resistance, jobs.filtered_peaks, jobs.filtered_dips])
-def test_frames_are_not_collected_for_every_row(spark, data_root, job):
+@pytest.mark.parametrize("selection", [{}, sr.SCAN_SELECTION])
+def test_frames_are_not_collected_for_every_row(spark, selection):
     """A window that lists each row's frame takes time with the square of the rows in a frame."""
-    plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    bars = spark.range(10).selectExpr("timestamp_seconds(id * 3600) time", "float(id % 3) open", "float(id % 2) close", "'AAABBB' currency_pair")
+    plan = sr.support_resistance(bars, **selection)._jdf.queryExecution().executedPlan().toString()
     assert "collect_list" not in plan and "Window" not in plan
