@@ -26,11 +26,15 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Parts remembered by a task, and characters of the longest of them.
-MOST_PARTS, LONGEST_PART = 600_000, 48
+MOST_PARTS, LONGEST_PART = 150_000, 48
+#: Places that tell whether a part has been seen before.
+SEEN = 1 << 22
 #: Characters of a part's beginning whose paths are remembered, and how many beginnings.
-BEGINNING, MOST_BEGINNINGS = 7, 300_000
+BEGINNING, MOST_BEGINNINGS = 7, 60_000
 #: Neighbouring pieces remembered by a task.
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 200_000
+#: Texts encoded before their pieces are handed on.
+MOST_TEXTS = 500
 INFINITE = float("inf")
 #: Marks after a word, which mostly have pieces of their own.
 MARKS = string.punctuation
@@ -58,6 +62,7 @@ class Transducer(dict):
         for value, i in self.bytes.items():
             self.output[i] = bytes([value])
         self.pieces = {i: p for p, i in self.arcs.items()}
+        self.seen = bytearray(SEEN)  # places of the hashes of parts
         self.begun: dict[str, tuple[list[int], list[int]]] = {}  # by the first characters of a part
         self.joined = {p[i : i + 2] for p in self.arcs for i in range(len(p) - 1)}  # neighbours inside pieces
         self.grown: dict[int, tuple] = {}  # by piece
@@ -164,9 +169,14 @@ class Transducer(dict):
         else:
             found = self.path(part)
         if len(part) <= LONGEST_PART:
-            if len(self) >= MOST_PARTS:
-                self.clear()
-            self[part] = found
+            place = hash(part) % SEEN
+            if self.seen[place]:
+                if len(self) >= MOST_PARTS:
+                    self.clear()
+                    self.seen = bytearray(SEEN)
+                self[part] = found
+            else:  # most parts never come again, so one is remembered when it comes twice
+                self.seen[place] = 1
         return found
 
     def encode(self, text: str) -> Iterator[int]:
@@ -209,7 +219,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)
-        for batch in batches:
+        for batch in (whole.slice(i, MOST_TEXTS) for whole in batches for i in range(0, len(whole), MOST_TEXTS)):
             texts = batch.column(1).to_pylist()
             found, restored = [], []
             for text in texts:
