@@ -25,6 +25,7 @@ from marketbars.functions.time import (
     epoch_micros,
     epoch_seconds,
 )
+from marketbars.operators.bar_pieces import combine_rows, merged_pieces
 from marketbars.operators.frames import COPIES_COL, HALO_COL, ORDER_COL, SLAB_COL, SlabbedFrames
 from marketbars.schema import (
     CLOSE,
@@ -193,16 +194,10 @@ def resample_multi(
     # A piece between two points goes by the time in its middle, which lies in the same bars as its rows.
     piece = F.when(rem == 0, t).otherwise(t - rem + F.lit(step_us // 2))
     rows = bars.where(F.col(TIME).isNotNull()).select(
-        *keys, OPEN, HIGH, LOW, CLOSE, VOLUME, t.alias(ORDER_COL), piece.alias(_PIECE), F.explode(_bar_ends(t, span_us)).alias(_SPAN)
-    )
-    order = _row_order(ORDER_COL)
-    pieces = rows.repartition(*keys, _SPAN).groupBy(*keys, _SPAN, _PIECE).agg(
-        F.min_by(OPEN, order).alias(OPEN),
-        F.max(HIGH).alias(HIGH),
-        F.min(LOW).alias(LOW),
-        F.max_by(CLOSE, order).alias(CLOSE),
-        F.sum(VOLUME).alias(VOLUME),
+        *keys, OPEN, HIGH, LOW, CLOSE, VOLUME, t.alias(ORDER_COL), piece.alias(_PIECE)
     )
+    partial = combine_rows(rows, keys, ORDER_COL, _PIECE).withColumn(_SPAN, F.explode(_bar_ends(F.col(_PIECE), span_us)))
+    pieces = partial.repartition(*keys, _SPAN).groupBy(*keys, _SPAN, _PIECE).agg(*merged_pieces())
     inside = F.filter(bar_end_tags(F.col(_PIECE), rs), lambda x: (x["e"] > F.col(_SPAN) - F.lit(span_us)) & (x["e"] <= F.col(_SPAN)))
     exploded = (
         pieces.withColumn("_re", F.explode(inside))

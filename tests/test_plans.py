@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.ml import Pipeline, PipelineModel
 
 from marketbars.ml import OHLCVTransformer
-from marketbars.operators import bars, indicators, screens
+from marketbars.operators import bar_pieces, bars, indicators, screens
 from marketbars.operators import support_resistance as sr
 from marketbars.plans import jobs
 from tests.support import assert_same_rows, rows_of_spark
@@ -58,6 +58,20 @@ def test_rows_are_aggregated_before_they_go_to_each_resolution(spark):
     assert text.index("resolution_minutes") < text.index("Generate explode(filter(") < text.rindex("partial_min_by")
 
 
+def test_rows_of_one_piece_are_combined_before_the_shuffle(spark):
+    """Two hours of minutes, with nulls and NaN, leave the task that reads them as 17 pieces, not as 121 rows."""
+    odd = {3: None, 5: float("nan"), 15: None, 31: float("nan")}
+    rows = [(60 * i, *(odd.get(i + d, float(i * 31 % (7 + d))) for d in range(5)), "A") for i in range(121)]
+    minutes = spark.createDataFrame(rows, "t long, open float, high float, low float, close float, volume float, currency_pair string")
+    minutes = minutes.withColumn("time", F.timestamp_seconds("t")).drop("t").coalesce(1)
+    us = minutes.select(*minutes.columns, F.unix_micros("time").alias("us")).withColumn("piece", F.ceil(F.col("us") / 900_000_000) + F.floor(F.col("us") / 900_000_000))
+    assert bar_pieces.combine_rows(us.drop("time"), ["currency_pair"], "us", "piece").count() == 17
+    found = bars.resample_multi(minutes, (15, 60))
+    for r in (15, 60):
+        alone = bars.resample_ohlcv(minutes, r)
+        assert sorted(map(str, found.where(f"resolution_minutes = {r}").select(alone.columns).collect())) == sorted(map(str, alone.collect()))
+
+
 def test_peaks_run_without_python(spark, data_root):
     hourly = spark.read.parquet(f"{data_root}/sf0.001/hourly_bars.parquet")
     text = plan(sr.support_resistance_scan(hourly))
