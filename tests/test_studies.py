@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import comovement, forecast, indicators, trend
+from marketbars.plans import jobs
+from marketbars.sources import parquet
 from tests.support import assert_same_rows, rows_of_spark
 
 UTC = dt.timezone.utc
@@ -57,3 +59,23 @@ def test_trades_and_what_holding_gives(spark):
     assert found == [(2.0, 1.0, 2, -0.5), (2.0, None, 1, None)]
     summary = {r.currency_pair: tuple(r)[1:] for r in trend.compare_with_holding(trades, bars).collect()}
     assert summary == {"A": (1, -0.5, 1.0), "B": (0, 0.0, 0.0)}
+
+
+def test_raw_files_are_typed_once_for_both_reconciled_results(spark, scratch_dir, monkeypatch):
+    """Two made-up files that share a minute; the later one wins, and the bars come from the typed rows that were kept."""
+    day = dt.datetime(2021, 1, 4, tzinfo=UTC)
+    tables = {
+        "source_files": ([(i, f"a/b/eurusd_{i}.csv", False, 9, day + dt.timedelta(days=i)) for i in (1, 2)], "file_id long, path string, is_dir boolean, size_bytes long, modified_at timestamp"),
+        "file_lines": (
+            [(i, n, line) for i in (1, 2) for n, line in enumerate(["Time,Open,High,Low,Close,Volume", f"2021.01.04 00:00,1,2,1,{i},8", "2021.01.04 00:01,1,2,1,oops,8"], 1)],
+            "file_id long, line_no int, line string",
+        ),
+        "sheet_rows": ([], "file_id long, sheet_no int, sheet_name string, row_no int, cells array<string>"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    sources, write = [], parquet.write_partitioned
+    monkeypatch.setattr(parquet, "write_partitioned", lambda df, *args, **how: (sources.extend(df.inputFiles()), write(df, *args, **how)))
+    found = jobs.reconciled_bars(spark, str(scratch_dir)).collect()
+    assert [(r.time.astimezone(UTC), r.close, r.file_id, r.row_count) for r in found] == [(day, 2.0, 2, 2)]
+    assert not any("file_lines" in s for s in sources)
