@@ -32,6 +32,8 @@ from marketbars.streaming import slabs
 
 BUCKET = "file_bucket"
 BUCKETS = 64
+#: Bucket of all files' headers.
+HEADERS = -1
 #: Batch number of files cleaned after the end of the stream.
 RELEASED = -1
 
@@ -47,6 +49,8 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+STORE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(slabs.BATCH, T.LongType())])
+
 
 def raw_lines_as_rows(lines: DataFrame) -> DataFrame:
     """Text lines in the common raw-row shape."""
@@ -75,18 +79,24 @@ def sheet_rows_as_rows(rows: DataFrame) -> DataFrame:
 
 
 def _is_header() -> F.Column:
-    return (F.col("row_no") == 1) & (
+    header = (F.col("row_no") == 1) & (
         (F.col("kind") == "line") | (F.col("sheet_no") == 1)
     )
+    return F.coalesce(header, F.lit(False))
+
 
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.where("kind = 'line'").select("file_id", F.col("row_no").alias("line_no"), "line")
 
-def _append_cleaned(rows: DataFrame, listing: DataFrame, routed: DataFrame, output: str, batch_id: int) -> None:
-    """Bind and type stored raw rows that hold their files' headers; write them as one batch of ``output``."""
-    lines = rows.where("kind = 'line'").select("file_id", F.col("row_no").alias("line_no"), "line")
-    cells = rows.where("kind = 'cells'").select("file_id", "sheet_no", "sheet_name", "row_no", "cells")
+
+def _append_cleaned(
+    rows: DataFrame, headers: DataFrame, listing: DataFrame, routed: DataFrame, output: str, batch_id: int
+) -> None:
+    """Bind raw data rows by the headers of their files, type them and write them as one batch of ``output``."""
+    cells = rows.unionByName(headers).where("kind = 'cells'").select("file_id", "sheet_no", "sheet_name", "row_no", "cells")
     csv_files = routed.where(F.col("extension") == "csv").select("file_id", CURRENCY_PAIR)
     books = routed.where(F.col("extension") == "xlsx").select("file_id", CURRENCY_PAIR)
-    csv_rows = bind_lines(lines, keep=(CURRENCY_PAIR,), files=csv_files)
+    csv_rows = bind_lines(_lines(rows), (CURRENCY_PAIR,), csv_files, _lines(headers))
     book_rows = (
         ingest_workbooks(listing, cells)
         .join(books, "file_id")
@@ -116,7 +126,7 @@ def release_held_files(
     """
     held = held_files(spark, store).select("file_id")
     rows = spark.read.parquet(store).where("kind = 'line'").join(held, "file_id", "left_semi")
-    _append_cleaned(rows, listing, landable_files(listing, instruments), output, RELEASED)
+    _append_cleaned(rows, rows, listing, landable_files(listing, instruments), output, RELEASED)
 
 
 def start_clean_stream(
@@ -137,18 +147,20 @@ def start_clean_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64("file_id"), F.lit(BUCKETS)).cast("int"))
-        slabs.append_batch(rows, store, batch_id, partitions=(BUCKET,))
-        buckets = slabs.touched(rows, F.array(BUCKET))
-        if not buckets:
-            return
-        stored = spark.read.parquet(store).where(F.col(BUCKET).isin(*buckets))
-        headers = stored.where(_is_header()).groupBy("file_id", "kind").agg(F.min(slabs.BATCH).alias("_header_batch"))
-        known = stored.join(headers, ["file_id", "kind"])
-        due = F.greatest(F.col(slabs.BATCH), F.col("_header_batch")) == int(batch_id)
-        emitting = known.where(due & ~_is_header()).select("file_id", "kind").distinct()
-        for_binding = known.join(emitting, ["file_id", "kind"], "left_semi").where(due | _is_header())
-        _append_cleaned(for_binding, listing, routed, output, batch_id)
+        rows = batch.select(*RAW_SCHEMA.fieldNames())
+        data = rows.where(~_is_header())
+        slabs.append_batch(rows.where(_is_header()).withColumn(BUCKET, F.lit(HEADERS)), store, batch_id, (BUCKET,))
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store)
+        headers = stored.where((F.col(BUCKET) == HEADERS) & (F.col(slabs.BATCH) <= int(batch_id)))
+        known = headers.groupBy("file_id", "kind").agg(F.min(slabs.BATCH).alias("_since"))
+        bucket = F.pmod(F.xxhash64("file_id"), F.lit(BUCKETS)).cast("int")
+        slabs.append_batch(data.join(known, ["file_id", "kind"], "left_anti").withColumn(BUCKET, bucket), store, batch_id, (BUCKET,))
+        new = known.where(F.col("_since") == int(batch_id))
+        held = stored.where((F.col(slabs.BATCH) < int(batch_id)) & F.col(BUCKET).isin(*slabs.touched(new, F.array(bucket))))
+        due = data.join(known, ["file_id", "kind"], "left_semi").unionByName(
+            held.join(new, ["file_id", "kind"], "left_semi").select(*rows.columns)
+        )
+        _append_cleaned(due, headers.select(*rows.columns), listing, routed, output, batch_id)
 
     return slabs.start(raw_rows, handle, checkpoint, available_now, "clean_raw_rows")
 

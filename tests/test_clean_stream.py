@@ -29,3 +29,16 @@ def test_files_without_line_one_are_held_and_released(spark, scratch_dir):
     for _ in range(2):
         cleaning.release_held_files(spark, listing, store, output)
         assert_same_rows(rows_of_spark(cleaning.read_stream_cleaned(spark, output)), want)
+
+
+def test_rows_that_follow_their_header_are_not_stored(spark, scratch_dir):
+    listing = spark.createDataFrame(LISTING[:1], "file_id long, path string, is_dir boolean")
+    inbox, store, output = (str(scratch_dir / n) for n in ("inbox", "store", "output"))
+    row = "2021.01.04 00:0{0},1,2,0.5,1.5,10"
+    for numbers in ([2], [1, 3], [4, 5]):
+        part = spark.createDataFrame([(1, n, HEADER if n == 1 else row.format(n)) for n in numbers], "file_id long, line_no int, line string")
+        cleaning.raw_lines_as_rows(part).coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(cleaning.RAW_SCHEMA).parquet(inbox)
+        cleaning.start_clean_stream(stream, listing, store, output, str(scratch_dir / "progress"), available_now=True).awaitTermination()
+    assert sorted(r.row_no for r in spark.read.parquet(store).collect()) == [1, 2]
+    assert sorted(r.time.minute for r in cleaning.read_stream_cleaned(spark, output).collect()) == [2, 3, 4, 5]
